@@ -123,6 +123,12 @@ def base_table(sessions: DataFrame, users: DataFrame, flights: DataFrame, hotels
     return joined.select(*out)
 
 
+def parsed_session_ends(sessions: DataFrame) -> DataFrame:
+    """One row per distinct session: the raw ``session_end`` text beside its parsed timestamp."""
+    return (sessions.select("session_id", F.col("session_end").alias("session_end_text")).distinct()
+            .select("session_id", "session_end_text", parse_session_end(F.col("session_end_text")).alias("session_end")))
+
+
 def base_table_from(tables: dict[str, DataFrame], **params) -> DataFrame:
     """:func:`base_table` over a dict of the four source tables."""
     return base_table(tables["sessions"], tables["users"], tables["flights"], tables["hotels"], **params)

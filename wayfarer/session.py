@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: timestamps carry no zone, adaptive execution re-plans joins and
 # splits skewed partitions at runtime, and Arrow moves batches to pandas code.
@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used before a result is read several times (for example by quantile passes), so the plan
+    behind it runs once and a lost executor does not force a recomputation from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
