@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import cohort, features, personas, profiling, reports, subsets
+from wayfarer.plans import segmentation as seg
+from wayfarer.session import materialize, scratch_dir
 from wayfarer.sources.tables import read_sources, read_table
 
 
@@ -210,3 +212,84 @@ def destination_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_session_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.parsed_session_ends(read_table(spark, data_dir, "sessions"))
+
+
+# Standardised points, projections and clusterings
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.segmentation_points(spark, data_dir).scaled
+
+
+def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.pca_project_points(seg.segmentation_points(spark, data_dir))
+
+
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.pca_loadings_of(seg.segmentation_points(spark, data_dir))
+
+
+def pca_variance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.pca_variance_curve_of(seg.segmentation_points(spark, data_dir))
+
+
+def pca_choose_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.pca_choose_components_of(seg.activity_points(spark, data_dir))
+
+
+def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.kmeans_labels(seg.segmentation_points(spark, data_dir)).labels
+
+
+def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = seg.segmentation_points(spark, data_dir)
+    return seg.gaussian_mixture(pts.scaled, 4, pts.columns)
+
+
+def ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = seg.segmentation_points(spark, data_dir)
+    return seg.ward_clusters(pts.scaled, 4, pts.columns)
+
+
+def dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.dbscan_labels(seg.segmentation_points(spark, data_dir))
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts, labels = seg.persona_labels(spark, data_dir)
+    return seg.metrics.silhouette(pts.scaled, labels, pts.columns, label="persona")
+
+
+def sampled_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts, labels = seg.persona_labels(spark, data_dir)
+    return seg.metrics.sampled_silhouette(pts.scaled, labels, pts.columns, label="persona")
+
+
+def davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts, labels = seg.persona_labels(spark, data_dir)
+    return seg.metrics.davies_bouldin(pts.scaled, labels, pts.columns, label="persona")
+
+
+def evaluate_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = seg.segmentation_points(spark, data_dir)
+    labels = materialize(seg.dbscan_labels(pts).select("user_id", "cluster"))
+    return seg.metrics.evaluate_clustering(pts.scaled, labels, pts.columns)
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.silhouette_sweep_of(seg.segmentation_points(spark, data_dir), scratch_dir(spark, "silhouette-sweep"))
+
+
+def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.elbow_curve_of(seg.segmentation_points(spark, data_dir), scratch_dir(spark, "elbow-curve"))
+
+
+def k_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.k_selection_report(seg.activity_points(spark, data_dir), scratch_dir(spark, "k-selection"))
+
+
+def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.segmentation_run(seg.segmentation_points(spark, data_dir), scratch_dir(spark, "segmentation"))
+
+
+def cluster_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.cluster_model_scoring(seg.activity_points(spark, data_dir), scratch_dir(spark, "scoring-model"))
