@@ -52,6 +52,9 @@ CASES = {
     "features_activity": (jobs.features_activity, B(fs.FEATURES_ACTIVITY_SQL), ["user_id"]),
     "persona_assignment": (jobs.persona_assignment, B(fs.PERSONA_ASSIGNMENT_SQL), ["user_id"]),
     "cluster_sizes": (jobs.cluster_sizes, B(fs.CLUSTER_SIZES_SQL), ["persona"]),
+    "validate_sessions": (jobs.validate_sessions, rs.VALIDATE_SESSIONS_SQL, ["session_id", "problem"]),
+    "approx_top_destinations": (jobs.approx_top_destinations, rs.APPROX_TOP_DESTINATIONS_SQL, ["rank"]),
+    "base_table_csv_roundtrip": (jobs.base_table_csv_roundtrip, rs.base_sql(), ["session_id"]),
 }
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.operators import cohort, features, personas, profiling, reports, subsets
+from wayfarer.operators import approx, cohort, features, personas, profiling, reports, subsets
 from wayfarer.plans import segmentation as seg
+from wayfarer.plans import validation
 from wayfarer.session import materialize, scratch_dir
+from wayfarer.sources import csv_io
 from wayfarer.sources.tables import read_sources, read_table
 
 
@@ -293,3 +295,26 @@ def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.cluster_model_scoring(seg.activity_points(spark, data_dir), scratch_dir(spark, "scoring-model"))
+
+
+# Data quality, CSV export and approximate summaries
+
+def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validate_sessions(read_table(spark, data_dir, "sessions"), read_table(spark, data_dir, "users"),
+                                        scratch_dir(spark, "validated-sessions"))
+
+
+def base_table_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_io.round_trip(_base(spark, data_dir), scratch_dir(spark, "base-table-csv"))
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fare_quantiles(read_table(spark, data_dir, "flights"))
+
+
+def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_daily(read_table(spark, data_dir, "sessions"))
+
+
+def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_destinations(read_table(spark, data_dir, "flights"))

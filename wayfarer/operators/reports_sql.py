@@ -339,3 +339,37 @@ SELECT session_id, session_end_text,
     END AS TIMESTAMP) AS session_end
 FROM t
 """
+
+
+def parse_end_sql(text: str) -> str:
+    """DuckDB expression parsing session end text as the Spark parser does."""
+    t = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return f"""CAST(CASE
+        WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S')
+        WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{1,6}}') THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S.%f')
+        WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({t}, '%Y-%m-%dT%H:%M:%S')
+        WHEN regexp_full_match({t}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({t}, '%m/%d/%Y %H:%M:%S')
+    END AS TIMESTAMP)"""
+
+
+VALIDATE_SESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM sessions),
+c AS (SELECT session_id, count(*) AS copies FROM sessions GROUP BY 1),
+known AS (SELECT DISTINCT user_id FROM users),
+p AS (
+    SELECT d.*, {parse_end_sql('d.session_end')} AS e, c.copies, k.user_id IS NULL AS unknown
+    FROM d JOIN c ON c.session_id = d.session_id LEFT JOIN known k ON k.user_id = d.user_id
+)
+SELECT session_id, 'repeated' AS problem FROM p WHERE copies > 1
+UNION ALL SELECT session_id, 'bad_end' FROM p WHERE e IS NULL
+UNION ALL SELECT session_id, 'end_before_start' FROM p WHERE e < session_start
+UNION ALL SELECT session_id, 'unknown_user' FROM p WHERE unknown
+UNION ALL SELECT session_id, 'discount_no_amount' FROM p
+    WHERE (flight_discount AND flight_discount_amount IS NULL) OR (hotel_discount AND hotel_discount_amount IS NULL)
+"""
+
+APPROX_TOP_DESTINATIONS_SQL = """
+WITH c AS (SELECT destination, count(*) AS flights FROM flights WHERE destination IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, destination) AS INTEGER) AS rank, destination, flights
+FROM c ORDER BY flights DESC, destination LIMIT 20
+"""
