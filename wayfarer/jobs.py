@@ -15,6 +15,9 @@ from wayfarer.plans import segmentation as seg
 from wayfarer.plans import validation
 from wayfarer.session import materialize, scratch_dir
 from wayfarer.sources import csv_io
+from wayfarer.streaming import personas as sp
+from wayfarer.streaming import sessions as ss
+from wayfarer.streaming import tables as stream_tables
 from wayfarer.sources.tables import read_sources, read_table
 
 
@@ -318,3 +321,42 @@ def approx_distinct_users_daily(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_destinations(read_table(spark, data_dir, "flights"))
+
+
+# Streaming: each job processes the whole session table as a stream and returns the final table
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_dir(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def streaming_session_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ck = _stream_dirs(spark, "stream-session-dedup")
+    ss.run_session_dedup(ss.session_stream(spark, ss.table_files(data_dir, "sessions")), sink, ck)
+    return spark.read.schema(ss.DEDUP_SCHEMA).parquet(sink)
+
+
+def streaming_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream-daily-sessions")
+    ss.run_daily_sessions(ss.session_stream(spark, ss.table_files(data_dir, "sessions")), table, ck)
+    return stream_tables.read_version(spark, table, ss.DAILY_SCHEMA)
+
+
+def streaming_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream-active-users")
+    ss.run_active_users(ss.session_stream(spark, ss.table_files(data_dir, "sessions")), table, ck)
+    return stream_tables.read_version(spark, table, ss.ACTIVE_SCHEMA)
+
+
+def streaming_hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, ck = _stream_dirs(spark, "stream-hourly-conversion")
+    ss.run_hourly_conversion(ss.session_stream(spark, ss.table_files(data_dir, "sessions")), table, ck)
+    return ss.hourly_conversion(spark, table)
+
+
+def persona_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, ck = _stream_dirs(spark, "stream-personas")
+    stream = ss.session_stream(spark, ss.table_files(data_dir, "sessions"))
+    sp.run_persona_refresh(stream, read_table(spark, data_dir, "users"), read_table(spark, data_dir, "flights"),
+                           read_table(spark, data_dir, "hotels"), state, ck)
+    return sp.current_personas(spark, state)

@@ -373,3 +373,24 @@ WITH c AS (SELECT destination, count(*) AS flights FROM flights WHERE destinatio
 SELECT CAST(row_number() OVER (ORDER BY flights DESC, destination) AS INTEGER) AS rank, destination, flights
 FROM c ORDER BY flights DESC, destination LIMIT 20
 """
+
+STREAMING_DAILY_SESSIONS_SQL = """
+SELECT CAST(session_start AS DATE) AS day, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE flight_booked OR hotel_booked) AS booked_sessions
+FROM sessions GROUP BY 1
+"""
+
+STREAMING_HOURLY_CONVERSION_SQL = """
+SELECT date_trunc('hour', session_start) AS window_start, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE flight_booked OR hotel_booked) AS booked_sessions,
+       count(DISTINCT session_id) FILTER (WHERE flight_booked OR hotel_booked) / count(DISTINCT session_id)
+           AS conversion_rate
+FROM sessions GROUP BY 1
+"""
+
+STREAMING_SESSION_DEDUP_SQL = f"""
+SELECT session_id, user_id, trip_id, session_start, {parse_end_sql('session_end')} AS session_end, page_clicks,
+       flight_discount, hotel_discount, flight_discount_amount, hotel_discount_amount, flight_booked,
+       hotel_booked, cancellation
+FROM (SELECT DISTINCT * FROM sessions)
+"""
