@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import approx, cohort, features, personas, profiling, reports, subsets
 from wayfarer.plans import segmentation as seg
-from wayfarer.plans import validation
+from wayfarer.plans import eda, validation
 from wayfarer.session import materialize, scratch_dir
 from wayfarer.sources import csv_io
 from wayfarer.streaming import personas as sp
@@ -360,3 +360,7 @@ def persona_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     sp.run_persona_refresh(stream, read_table(spark, data_dir, "users"), read_table(spark, data_dir, "flights"),
                            read_table(spark, data_dir, "hotels"), state, ck)
     return sp.current_personas(spark, state)
+
+
+def eda_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.eda_report_bundle(spark, _base(spark, data_dir), scratch_dir(spark, "eda-report"))

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 100_000
 
 
 def _match(by: Sequence[str], key: tuple):
@@ -72,8 +72,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     anchor_counts = {a: (counts[f"b{i}"], counts[f"e{i}"]) for i, a in enumerate(anchors)}
 
     found: dict[tuple, float] = {}
+    walks = {}  # target -> (values needed, descending, rows near the approximation)
     for key, rank, approx in targets:
-        if (key, rank) in found:
+        if (key, rank) in found or (key, rank) in walks:
             continue
         below, through = anchor_counts[(key, approx)]
         in_group = _match(by, key)
@@ -81,12 +82,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
             found[(key, rank)] = approx
         elif rank >= through:
             m = rank - through + 1
-            rows = vals.filter(in_group & (F.col("__v") > F.lit(approx))).orderBy("__v").limit(m).collect()
-            found[(key, rank)] = rows[-1]["__v"]
+            walks[(key, rank)] = (m, False, vals.filter(in_group & (F.col("__v") > F.lit(approx))).orderBy("__v").limit(m))
         else:
             m = below - rank
-            rows = vals.filter(in_group & (F.col("__v") < F.lit(approx))).orderBy(F.col("__v").desc()).limit(m).collect()
-            found[(key, rank)] = rows[-1]["__v"]
+            walks[(key, rank)] = (m, True, vals.filter(in_group & (F.col("__v") < F.lit(approx)))
+                                  .orderBy(F.col("__v").desc()).limit(m))
+    if walks:
+        # Every missed rank is read in one job: each branch is a distributed top-m next to its
+        # approximation, at most about n / accuracy values.
+        targets_list = list(walks)
+        union = None
+        for i, t in enumerate(targets_list):
+            branch = walks[t][2].select(F.lit(i).alias("__t"), "__v")
+            union = branch if union is None else union.unionByName(branch)
+        near: dict[int, list[float]] = {}
+        for row in union.collect():
+            near.setdefault(row["__t"], []).append(row["__v"])
+        for i, t in enumerate(targets_list):
+            m, descending, _ = walks[t]
+            found[t] = sorted(near[i], reverse=descending)[m - 1]
 
     result: dict[tuple, dict[float, float | None]] = {}
     for key, per_q in plan.items():
