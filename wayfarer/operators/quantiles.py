@@ -51,6 +51,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     for row in stats:
         key = tuple(row[c] for c in by)
         n = row["__n"]
+        if not n:
+            continue
         per_q = {}
         for q, approx in zip(probs, row["__approx"]):
             pos = q * (n - 1)
