@@ -182,12 +182,13 @@ def brute_ward(x, k):
     return sorted(sorted(g) for g in groups)
 
 
-def test_ward_merge_matches_brute_force():
-    rng = np.random.default_rng(4)
-    pts = rng.normal(size=(25, 3))
-    groups = ward_merge(pts, np.ones(len(pts)), 4)
+@pytest.mark.parametrize("seed,n,k", [(4, 25, 4), (7, 60, 5), (9, 40, 2)])
+def test_ward_merge_matches_brute_force(seed, n, k):
+    rng = np.random.default_rng(seed)
+    pts = rng.normal(size=(n, 3))
+    groups = ward_merge(pts, np.ones(len(pts)), k)
     got = sorted(sorted(np.nonzero(groups == g)[0].tolist()) for g in np.unique(groups))
-    assert got == brute_ward(pts, 4)
+    assert got == brute_ward(pts, k)
 
 
 def test_ward_clusters_two_groups(spark):

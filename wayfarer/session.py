@@ -58,13 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used before a result is read several times (for example by quantile passes), so the plan
-    behind it runs once and a lost executor does not force a recomputation from the sources.
+    Used before a result is read several times (model passes, quantile passes), so the plan behind
+    it runs once, later reads are columnar and pruned, and a lost executor costs a re-read of the
+    stored table rather than a recomputation from the sources.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
