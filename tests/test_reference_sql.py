@@ -52,6 +52,10 @@ CASES = {
     "features_activity": (jobs.features_activity, B(fs.FEATURES_ACTIVITY_SQL), ["user_id"]),
     "persona_assignment": (jobs.persona_assignment, B(fs.PERSONA_ASSIGNMENT_SQL), ["user_id"]),
     "cluster_sizes": (jobs.cluster_sizes, B(fs.CLUSTER_SIZES_SQL), ["persona"]),
+    "cluster_numeric_profile": (jobs.cluster_numeric_profile, B(fs.CLUSTER_NUMERIC_PROFILE_SQL),
+                                ["persona", "feature"]),
+    "cluster_category_profile": (jobs.cluster_category_profile, B(fs.CLUSTER_CATEGORY_PROFILE_SQL),
+                                 ["persona", "feature"]),
     "validate_sessions": (jobs.validate_sessions, rs.VALIDATE_SESSIONS_SQL, ["session_id", "problem"]),
     "approx_top_destinations": (jobs.approx_top_destinations, rs.APPROX_TOP_DESTINATIONS_SQL, ["rank"]),
     "base_table_csv_roundtrip": (jobs.base_table_csv_roundtrip, rs.base_sql(), ["session_id"]),
@@ -68,3 +72,12 @@ def test_small_tables(spark, small_dir, name):
 def test_odd_tables(spark, odd_dir, name):
     job, sql, key = CASES[name]
     assert_same(job(spark, odd_dir), duck(odd_dir, sql), key)
+
+
+def test_hot_users_are_salted_without_changing_the_result(spark, odd_dir):
+    from wayfarer.operators.cohort import base_table_from
+    from wayfarer.sources.tables import read_sources
+
+    # A tiny per-task budget makes every active user hot, so all rows go through the salted path.
+    salted = base_table_from(read_sources(spark, odd_dir), rows_per_task=3)
+    assert_same(salted, duck(odd_dir, rs.base_sql()), ["session_id"])

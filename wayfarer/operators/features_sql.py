@@ -228,3 +228,31 @@ CLUSTER_SIZES_SQL = f"""
 WITH p AS ({PERSONA_ASSIGNMENT_SQL})
 SELECT persona, count(*) AS users FROM p GROUP BY persona
 """
+
+_VALUE_NUMERIC = (
+    ["sessions_count"] + [f"{f}_sum" for f in _FLAGS] + [f"{m}_{s}" for m in _VALUE_MEASURES for s in ("mean", "sum")]
+    + ["booking_count", "booking_rate", "discount_usage_rate", "total_revenue_usd", "unique_destinations_count",
+       "days_since_last_session", "active_span_days", "avg_days_between_sessions", "age", "family_flag",
+       "high_value_flag", "frequent_flag"]
+)
+
+CLUSTER_NUMERIC_PROFILE_SQL = f"""
+WITH fv AS ({FEATURES_VALUE_SQL}),
+p AS ({PERSONA_ASSIGNMENT_SQL}),
+j AS (SELECT p.persona, {", ".join(f"CAST(fv.{c} AS DOUBLE) AS {c}" for c in _VALUE_NUMERIC)}
+      FROM fv JOIN p ON p.user_id = fv.user_id),
+long AS (SELECT * FROM j UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(_VALUE_NUMERIC)})))
+SELECT persona, feature, avg(value) AS mean FROM long GROUP BY persona, feature
+"""
+
+CLUSTER_CATEGORY_PROFILE_SQL = f"""
+WITH fv AS ({FEATURES_VALUE_SQL}),
+p AS ({PERSONA_ASSIGNMENT_SQL}),
+j AS (SELECT p.persona, fv.top_destination, fv.age_group FROM fv JOIN p ON p.user_id = fv.user_id),
+long AS (SELECT * FROM j UNPIVOT INCLUDE NULLS (value FOR feature IN (top_destination, age_group))),
+counts AS (SELECT persona, feature, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY persona, feature ORDER BY n DESC, value ASC) AS r FROM counts),
+keys AS (SELECT DISTINCT persona, feature FROM long)
+SELECT k.persona, k.feature, r.value AS mode
+FROM keys k LEFT JOIN ranked r ON r.persona = k.persona AND r.feature = k.feature AND r.r = 1
+"""
