@@ -67,7 +67,8 @@ def _behavior_aggregates(base: DataFrame, as_of: dt.datetime, with_rooms: bool)
         F.avg(stay_days).alias("avg_trip_duration_days"),
         nz(F.sum("flight_discount_amount")).cast("double").alias("total_flight_spend"),
         F.sum(hotel_row_spend).cast("double").alias("total_hotel_spend"),
-        F.count_distinct("session_id").alias("num_sessions"),
+        # The base table holds one row per session, so counting rows counts distinct sessions.
+        F.count("session_id").alias("num_sessions"),
         F.avg(minutes_between("session_start", "session_end")).alias("avg_session_duration"),
         F.avg("page_clicks").alias("avg_clicks_per_session"),
         F.sum("page_clicks").alias("__clicks"),
@@ -191,7 +192,7 @@ def value_base(base: DataFrame) -> DataFrame:
 def features_value_unflagged(base: DataFrame) -> DataFrame:
     """Value features without the population flags (``high_value_flag``, ``frequent_flag``)."""
     rows = value_base(base)
-    aggs = [F.count_distinct("session_id").alias("sessions_count")]
+    aggs = [F.count("session_id").alias("sessions_count")]
     aggs += [count_true(f).alias(f"{f}_sum") for f in FLAG_SUMS]
     for m in VALUE_MEASURES:
         aggs.append(F.avg(F.col(m).cast("double")).alias(f"{m}_mean"))

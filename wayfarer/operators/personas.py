@@ -48,11 +48,14 @@ class PersonaRules:
 
 
 def persona_inputs(base: DataFrame) -> DataFrame:
-    """Per-user quantities the rules look at, in one aggregation over the base table."""
+    """Per-user quantities the rules look at, in one aggregation over the base table.
+
+    The base table holds one row per session, so row counts are distinct session counts.
+    """
     hotel_spend = F.col("hotel_price_per_room_night_usd") * nz("nights") * nz("rooms")
     return base.groupBy("user_id").agg(
         (nz(F.sum("base_fare_usd")) + nz(F.sum(hotel_spend))).cast("double").alias("revenue"),
-        F.count_distinct("session_id").alias("sessions"),
+        F.count("session_id").alias("sessions"),
         F.avg(F.col("cancellation").cast("double")).alias("cancellation_rate"),
         F.avg("nights").alias("nights_mean"),
         F.avg("rooms").alias("rooms_mean"),
@@ -60,7 +63,7 @@ def persona_inputs(base: DataFrame) -> DataFrame:
         count_true("hotel_booked").alias("hotel_sum"),
         F.bool_or("has_children").alias("kids"),
         F.try_divide((count_true("flight_discount") + count_true("hotel_discount")).cast("double"),
-                     F.count_distinct("session_id").cast("double")).alias("disc"),
+                     F.count("session_id").cast("double")).alias("disc"),
     )
 
 

@@ -21,14 +21,19 @@ SALTS = "__salts"
 def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_task: int, max_hot_keys: int = 10_000) -> DataFrame:
     """Keys with more than ``rows_per_task`` rows and their salt count, at most ``max_hot_keys`` of them.
 
-    ``counts`` holds one row per key with its row count (a pre-aggregated table).
+    ``counts`` holds one row per key with its row count (a pre-aggregated table). The hot keys are
+    found once, with a distributed ordered limit, and returned as a small local table, so every
+    later use broadcasts the same bounded list instead of recomputing it.
     """
-    return (
+    rows = (
         counts.filter(F.col(count_col) > F.lit(rows_per_task))
         .orderBy(F.col(count_col).desc(), F.col(key))
         .limit(max_hot_keys)
         .select(F.col(key), F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(SALTS))
+        .collect()
     )
+    key_type = counts.schema[key].dataType.simpleString()
+    return counts.sparkSession.createDataFrame([tuple(r) for r in rows], f"{key} {key_type}, {SALTS} int")
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame, spread_by: str) -> DataFrame:
@@ -40,6 +45,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataF
     """
     if how not in ("inner", "left"):
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+    if hot.isEmpty():
+        return big.join(small, key, how)
     hot_b = F.broadcast(hot)
     big_salted = (
         big.join(hot_b, key, "left")
