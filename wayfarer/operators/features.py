@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.time import elapsed_days, minutes_between
-from wayfarer.functions.values import age_group, count_true, mean_flag, nz, ratio
+from wayfarer.functions.values import age_group, count_true, mean_flag, nz
 from wayfarer.operators.quantiles import exact_quantiles
 from wayfarer.session import materialize
 
@@ -39,48 +39,71 @@ def _div(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def _multi_booking(base: DataFrame) -> DataFrame:
-    """Share of a user's trips with any flight booking and any hotel booking row."""
-    per_trip = (
-        base.filter(F.col("trip_id").isNotNull())
-        .groupBy("user_id", "trip_id")
-        .agg((F.bool_or("flight_booked") & F.bool_or("hotel_booked")).alias("__both"))
-    )
-    return per_trip.groupBy("user_id").agg(F.avg(F.col("__both").cast("double")).alias("multi_booking_rate"))
-
-
-def _table_max(base: DataFrame, column: str, alias: str) -> DataFrame:
-    return F.broadcast(base.agg(F.max(column).alias(alias)))
+def _table_max(users: DataFrame, column: str, alias: str) -> DataFrame:
+    """A one-row table with the maximum of a per-user column, joined to every user by broadcast."""
+    return F.broadcast(users.agg(F.max(column).alias(alias)))
 
 
 def _behavior_aggregates(base: DataFrame, as_of: dt.datetime, with_rooms: bool) -> DataFrame:
+    """Per-user sums in one pass over the base table, through a (user, trip) level.
+
+    The first level groups by (user, trip) so each trip's "any flight and any hotel booked" flag is
+    known; the second level adds up the first level's sums and counts per user. Both levels combine
+    map-side, and the base table is read once.
+    """
     stay_days = elapsed_days("check_in_time", "check_out_time")
-    lead_days = elapsed_days("session_start", "departure_time")
+    lead_days = elapsed_days("session_start", "departure_time").cast("double")
+    age_days = elapsed_days("birthdate", _ts(as_of))
     hotel_row_spend = nz("hotel_price_per_room_night_usd") * nz(stay_days)
     if with_rooms:
         hotel_row_spend = hotel_row_spend * F.col("rooms")
-    return base.groupBy("user_id").agg(
-        F.count_distinct("trip_id").alias("num_trips"),
-        count_true("flight_booked").alias("num_flights"),
-        count_true("hotel_booked").alias("num_hotels"),
-        mean_flag("cancellation").alias("cancellation_rate"),
-        F.avg(stay_days).alias("avg_trip_duration_days"),
-        nz(F.sum("flight_discount_amount")).cast("double").alias("total_flight_spend"),
-        F.sum(hotel_row_spend).cast("double").alias("total_hotel_spend"),
-        # The base table holds one row per session, so counting rows counts distinct sessions.
-        F.count("session_id").alias("num_sessions"),
-        F.avg(minutes_between("session_start", "session_end")).alias("avg_session_duration"),
-        F.avg("page_clicks").alias("avg_clicks_per_session"),
-        F.sum("page_clicks").alias("__clicks"),
-        F.avg(lead_days).alias("avg_lead_time_days"),
-        F.stddev_samp(lead_days).alias("lead_time_variability"),
-        F.max("check_out_time").alias("__last_checkout"),
-        (F.avg(elapsed_days("birthdate", _ts(as_of))) / F.lit(365.25)).alias("age"),
+    minutes = minutes_between("session_start", "session_end")
+    per_trip = base.groupBy("user_id", "trip_id").agg(
+        (F.bool_or("flight_booked") & F.bool_or("hotel_booked")).alias("both"),
+        count_true("flight_booked").alias("n_flights"),
+        count_true("hotel_booked").alias("n_hotels"),
+        F.sum(F.col("cancellation").cast("double")).alias("cancel_sum"), F.count("cancellation").alias("cancel_n"),
+        F.sum(stay_days).alias("stay_sum"), F.count(stay_days).alias("stay_n"),
+        F.sum("flight_discount_amount").alias("flight_spend"),
+        F.sum(hotel_row_spend).alias("hotel_spend"),
+        F.count("session_id").alias("sessions"),
+        F.sum(minutes).alias("minutes_sum"), F.count(minutes).alias("minutes_n"),
+        F.sum("page_clicks").alias("clicks_sum"), F.count("page_clicks").alias("clicks_n"),
+        F.sum(lead_days).alias("lead_sum"), F.sum(lead_days * lead_days).alias("lead_sq"),
+        F.count(lead_days).alias("lead_n"),
+        F.max("check_out_time").alias("last_checkout"),
+        F.sum(age_days).alias("age_sum"), F.count(age_days).alias("age_n"),
         F.max(F.col("married").cast("int")).alias("married"),
         F.max(F.col("has_children").cast("int")).alias("has_children"),
-        mean_flag("flight_discount").alias("flight_discount_usage_rate"),
-        mean_flag("hotel_discount").alias("hotel_discount_usage_rate"),
-        F.avg(nz("flight_discount_amount") + nz("hotel_discount_amount")).alias("avg_discount_amount"),
+        F.sum(F.col("flight_discount").cast("double")).alias("fd_sum"), F.count("flight_discount").alias("fd_n"),
+        F.sum(F.col("hotel_discount").cast("double")).alias("hd_sum"), F.count("hotel_discount").alias("hd_n"),
+        F.sum(nz("flight_discount_amount") + nz("hotel_discount_amount")).alias("disc_sum"),
+    )
+    lead_n, lead_sum = F.sum("lead_n"), F.sum("lead_sum")
+    lead_var = F.try_divide(F.sum("lead_sq") - lead_sum * lead_sum / lead_n, (lead_n - 1).cast("double"))
+    return per_trip.groupBy("user_id").agg(
+        F.count("trip_id").alias("num_trips"),
+        F.sum("n_flights").alias("num_flights"),
+        F.sum("n_hotels").alias("num_hotels"),
+        F.try_divide(F.sum("cancel_sum"), F.sum("cancel_n").cast("double")).alias("cancellation_rate"),
+        F.try_divide(F.sum("stay_sum").cast("double"), F.sum("stay_n").cast("double")).alias("avg_trip_duration_days"),
+        F.avg(F.when(F.col("trip_id").isNotNull(), F.col("both").cast("double"))).alias("multi_booking_rate"),
+        nz(F.sum("flight_spend")).cast("double").alias("total_flight_spend"),
+        F.sum("hotel_spend").cast("double").alias("total_hotel_spend"),
+        # The base table holds one row per session, so counting rows counts distinct sessions.
+        F.sum("sessions").alias("num_sessions"),
+        F.try_divide(F.sum("minutes_sum"), F.sum("minutes_n").cast("double")).alias("avg_session_duration"),
+        F.try_divide(F.sum("clicks_sum").cast("double"), F.sum("clicks_n").cast("double")).alias("avg_clicks_per_session"),
+        F.sum("clicks_sum").alias("__clicks"),
+        F.try_divide(lead_sum, lead_n.cast("double")).alias("avg_lead_time_days"),
+        F.when(lead_n > 1, F.sqrt(F.greatest(lead_var, F.lit(0.0)))).alias("lead_time_variability"),
+        F.max("last_checkout").alias("__last_checkout"),
+        (F.try_divide(F.sum("age_sum").cast("double"), F.sum("age_n").cast("double")) / F.lit(365.25)).alias("age"),
+        F.max("married").alias("married"),
+        F.max("has_children").alias("has_children"),
+        F.try_divide(F.sum("fd_sum"), F.sum("fd_n").cast("double")).alias("flight_discount_usage_rate"),
+        F.try_divide(F.sum("hd_sum"), F.sum("hd_n").cast("double")).alias("hotel_discount_usage_rate"),
+        F.try_divide(F.sum("disc_sum"), F.sum("sessions").cast("double")).alias("avg_discount_amount"),
     )
 
 
@@ -95,14 +118,13 @@ BEHAVIOR_COLUMNS = [
 
 
 def _behavior(base: DataFrame, as_of: dt.datetime, epsilon: float, with_rooms: bool) -> DataFrame:
-    aggs = _behavior_aggregates(base, as_of, with_rooms)
-    multi = _multi_booking(base)
-    latest = _table_max(base, "check_out_time", "__table_last_checkout")
+    # The user-grain table is stored once: the table-wide latest check-out is read from it.
+    aggs = materialize(_behavior_aggregates(base, as_of, with_rooms))
+    latest = _table_max(aggs, "__last_checkout", "__table_last_checkout")
     spend = F.col("total_flight_spend") + F.col("total_hotel_spend")
     eps = F.lit(epsilon)
     return (
-        aggs.join(multi, "user_id", "left")
-        .crossJoin(latest)
+        aggs.crossJoin(latest)
         .withColumn("avg_spend_per_trip", _div(spend, F.col("num_trips")))
         .withColumn("hotel_vs_flight_ratio", _div(F.col("total_hotel_spend"), spend + eps))
         .withColumn("click_to_booking_ratio", _div(F.col("__clicks"), F.col("num_trips") + eps))
@@ -203,9 +225,11 @@ def features_value_unflagged(base: DataFrame) -> DataFrame:
         F.min("session_start").alias("first_session"),
         F.max("session_start").alias("last_session"),
         F.min("birthdate").alias("__birthdate"),
+        F.max("session_end").alias("__last_end"),
     ]
-    per_user = rows.groupBy("user_id").agg(*aggs)
-    table_end = _table_max(base, "session_end", "__table_end")
+    # The user-grain table is stored once: the table-wide latest session end is read from it.
+    per_user = materialize(rows.groupBy("user_id").agg(*aggs))
+    table_end = _table_max(per_user, "__last_end", "__table_end")
     span = elapsed_days("first_session", "last_session")
     age = (elapsed_days("__birthdate", "__table_end") / F.lit(365.25)).cast("int")
     booking_count = F.col("flight_booked_sum") + F.col("hotel_booked_sum")
@@ -236,10 +260,10 @@ def features_value(base: DataFrame) -> DataFrame:
     """Per-user value features with ``high_value_flag`` (revenue above the users' 0.90 quantile)
     and ``frequent_flag`` (sessions above the 0.75 quantile); null comparisons are false.
 
-    The two thresholds are exact quantiles over users, found without collecting the column.
-    The unflagged table is checkpointed first, so the quantile passes do not recompute it.
+    The two thresholds are exact quantiles over users, found without collecting the column; they
+    read the stored user-grain table, so the base table is not recomputed.
     """
-    unflagged = materialize(features_value_unflagged(base))
+    unflagged = features_value_unflagged(base)
     revenue = exact_quantiles(unflagged, "total_revenue_usd", [HIGH_VALUE_QUANTILE])
     sessions = exact_quantiles(unflagged, "sessions_count", [FREQUENT_QUANTILE])
     revenue_cut = revenue[()][HIGH_VALUE_QUANTILE] if revenue else None

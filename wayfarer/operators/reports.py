@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.time import (
-    MONTH_NAMES, WEEKDAY_NAMES, elapsed_days, minutes_between, month_name_of, month_start,
+    WEEKDAY_NAMES, elapsed_days, minutes_between, month_name_of, month_start,
     weekday_index, weekday_name,
 )
-from wayfarer.functions.values import booked, count_true, ratio, route_label
+from wayfarer.functions.values import booked, ratio, route_label
 from wayfarer.operators.quantiles import exact_quantiles
 
 DEFAULT_AS_OF = dt.datetime(2023, 8, 1)
