@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.operators.quantiles import exact_quantiles
+from wayfarer.session import materialize
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.DoubleType, T.ShortType, T.FloatType)
 
@@ -53,13 +54,17 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: all rows and rows beyond the first copy (whole-row comparison, nulls equal)."""
+    """Per table: all rows and rows beyond the first copy (whole-row comparison, nulls equal).
+
+    One pass per table: copies are counted per distinct row (combined map-side), then summed.
+    """
     parts = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("__distinct"))
-        parts.append(total.crossJoin(distinct).select(
-            F.lit(name).alias("table_name"), "rows", (F.col("rows") - F.col("__distinct")).alias("duplicate_rows")))
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        parts.append(copies.agg(
+            F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count(F.lit(1)).alias("__distinct"),
+        ).select(F.lit(name).alias("table_name"), "rows", (F.col("rows") - F.col("__distinct")).alias("duplicate_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -80,6 +85,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each numeric column."""
     cols = numeric_columns(df) if columns is None else columns
+    # The numeric columns are stored once; the statistics and the quantile passes read that copy.
+    df = materialize(df.select(*cols))
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")

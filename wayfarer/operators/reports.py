@@ -18,6 +18,7 @@ from wayfarer.functions.time import (
 )
 from wayfarer.functions.values import booked, ratio, route_label
 from wayfarer.operators.quantiles import exact_quantiles
+from wayfarer.session import materialize
 
 DEFAULT_AS_OF = dt.datetime(2023, 8, 1)
 
@@ -133,7 +134,11 @@ def flight_booking_trend(base: DataFrame) -> DataFrame:
 
 def click_distribution(base: DataFrame) -> DataFrame:
     """Page-click distribution per ``flight_booked`` value: n, min, quartiles, max and the kernel
-    bandwidth by Scott's rule (sample deviation x n^(-1/5); null below two rows)."""
+    bandwidth by Scott's rule (sample deviation x n^(-1/5); null below two rows).
+
+    The two columns are stored once; the statistics and the quantile passes read that copy.
+    """
+    base = materialize(base.select("flight_booked", "page_clicks"))
     stats = base.groupBy("flight_booked").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("page_clicks").alias("min"),
@@ -171,14 +176,14 @@ def _bins(values: DataFrame, value: str, n_bins: int, keep_empty: bool, by: list
 
 def nights_histogram(base: DataFrame, n_bins: int = 20) -> DataFrame:
     """Equal-width bins of hotel nights over rows that have nights; empty bins count 0."""
-    values = base.select("nights").filter(F.col("nights").isNotNull())
+    values = materialize(base.select("nights").filter(F.col("nights").isNotNull()))
     return _bins(values, "nights", n_bins, keep_empty=True).select("bin", "bin_start", "bin_end", "rows")
 
 
 def lead_time_histogram(base: DataFrame, n_bins: int = 10) -> DataFrame:
     """Equal-width bins of lead days (session start to departure, rounded down; negative allowed)."""
-    values = (base.select(elapsed_days("session_start", "departure_time").alias("lead"))
-              .filter(F.col("lead").isNotNull()))
+    values = materialize(base.select(elapsed_days("session_start", "departure_time").alias("lead"))
+                         .filter(F.col("lead").isNotNull()))
     return _bins(values, "lead", n_bins, keep_empty=True).select("bin", "bin_start", "bin_end", "rows")
 
 
@@ -187,9 +192,10 @@ def age_histogram(base: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, n_bins: i
 
     Age is whole days from birthdate to ``as_of`` divided by 365, rounded down.
     """
-    values = (base.select(F.floor(elapsed_days("birthdate", F.lit(as_of).cast("timestamp_ntz")) / 365).alias("age"),
-                          "flight_booked")
-              .filter(F.col("age").isNotNull()))
+    values = materialize(
+        base.select(F.floor(elapsed_days("birthdate", F.lit(as_of).cast("timestamp_ntz")) / 365).alias("age"),
+                    "flight_booked")
+        .filter(F.col("age").isNotNull()))
     return (_bins(values, "age", n_bins, keep_empty=False, by=["flight_booked"])
             .select("bin", "bin_start", "bin_end", "flight_booked", F.col("rows").alias("sessions")))
 
@@ -242,6 +248,12 @@ def departed_rows(base: DataFrame) -> DataFrame:
     return base.filter(F.col("departure_time").isNotNull())
 
 
+def _departures(base: DataFrame) -> DataFrame:
+    """The departure rows' destination, home city and month, stored once for the two passes of a
+    top-destination report (ranking, then counting within the top)."""
+    return materialize(departed_rows(base).select("destination", "home_city", "departure_time"))
+
+
 def departures_by_month(base: DataFrame) -> DataFrame:
     """Departure rows per departure month, all twelve months; a month with none is null."""
     counts = (departed_rows(base).groupBy(F.month("departure_time").alias("month"))
@@ -266,6 +278,7 @@ def _top_departure_destinations(base: DataFrame, k: int) -> DataFrame:
 
 def top_origins(base: DataFrame, n_destinations: int = 3, n_origins: int = 5) -> DataFrame:
     """The most common home cities of travellers to each of the top departure destinations."""
+    base = _departures(base)
     top = F.broadcast(_top_departure_destinations(base, n_destinations))
     pairs = (departed_rows(base).filter(F.col("home_city").isNotNull())
              .join(top, "destination").groupBy("dest_rank", "destination", "home_city")
@@ -279,6 +292,7 @@ def top_origins(base: DataFrame, n_destinations: int = 3, n_origins: int = 5) ->
 def destination_seasonality(base: DataFrame, n_destinations: int = 5) -> DataFrame:
     """Departure month x top destination counts. A cell is 0 when its month has departures to
     another top destination, and null when the month has none to any of them."""
+    base = _departures(base)
     top = F.broadcast(_top_departure_destinations(base, n_destinations))
     counts = (departed_rows(base).join(top, "destination")
               .groupBy(F.month("departure_time").alias("month"), "destination")
