@@ -56,6 +56,7 @@ CASES = {
                                 ["persona", "feature"]),
     "cluster_category_profile": (jobs.cluster_category_profile, B(fs.CLUSTER_CATEGORY_PROFILE_SQL),
                                  ["persona", "feature"]),
+    "describe_user_features": (jobs.describe_user_features, B(fs.DESCRIBE_USER_FEATURES_SQL), ["column_name"]),
     "validate_sessions": (jobs.validate_sessions, rs.VALIDATE_SESSIONS_SQL, ["session_id", "problem"]),
     "approx_top_destinations": (jobs.approx_top_destinations, rs.APPROX_TOP_DESTINATIONS_SQL, ["rank"]),
     "base_table_csv_roundtrip": (jobs.base_table_csv_roundtrip, rs.base_sql(), ["session_id"]),

@@ -256,3 +256,25 @@ keys AS (SELECT DISTINCT persona, feature FROM long)
 SELECT k.persona, k.feature, r.value AS mode
 FROM keys k LEFT JOIN ranked r ON r.persona = k.persona AND r.feature = k.feature AND r.r = 1
 """
+
+
+def _describe_user_features_sql() -> str:
+    from wayfarer.operators.reports_sql import _describe_categorical_sql, _describe_numeric_sql
+
+    numeric = _describe_numeric_sql(_VALUE_NUMERIC, "fv")
+    text = _describe_categorical_sql(["top_destination", "age_group"], "fv")
+    stamps = "\nUNION ALL\n".join(f"SELECT '{c}' AS column_name, count({c}) AS count FROM fv"
+                                  for c in ("first_session", "last_session"))
+    return f"""
+WITH fv AS ({FEATURES_VALUE_SQL})
+SELECT column_name, count, mean, std, min, p25, p50, p75, max,
+       CAST(NULL AS BIGINT) AS "distinct", CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq
+FROM ({numeric})
+UNION ALL
+SELECT column_name, count, NULL, NULL, NULL, NULL, NULL, NULL, NULL, "distinct", top, freq FROM ({text})
+UNION ALL
+SELECT column_name, count, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM ({stamps})
+"""
+
+
+DESCRIBE_USER_FEATURES_SQL = _describe_user_features_sql()
