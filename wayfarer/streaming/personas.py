@@ -1,18 +1,19 @@
 """Keep the persona table current as sessions arrive.
 
-Each micro-batch of raw sessions updates three versioned tables and rewrites the persona table:
-
-- ``user_rows``: recent rows per user, repeated rows counted (cohort membership);
-- ``seen``: session ids already counted, one partition per batch, so a repeated session arriving
-  in a later batch is recognised with an anti-join against earlier partitions only;
-- ``user_sums``: per-user sums and counts over the distinct recent sessions joined to their trip's
-  chosen flight and hotel (revenue, cancellations, nights, rooms, bags, hotel bookings, discounts).
-
-The persona inputs are ratios of these sums, so after all input they equal the batch job's
-inputs exactly; the quantile thresholds and the ordered rules are then applied to the cohort and
-the result is written as the next version of the persona table (users outside the cohort are
-absent). Every table version is derived from the committed versions before the batch, so a batch
-replayed after a restart rewrites the same versions.
+Two streaming queries over the session stream keep their state in Spark's state store:
+
+- ``user_rows``: recent rows per user, repeated rows counted (cohort membership), a keyed
+  aggregation upserted after each micro-batch;
+- ``user_sums``: distinct recent sessions (streaming deduplication by ``session_id``, no watermark,
+  so a copy arriving much later is still recognised) joined to their trip's chosen flight and hotel,
+  then summed per user (revenue, cancellations, nights, rooms, bags, hotel bookings, discounts).
+
+After each micro-batch of the second query the persona inputs (ratios of the sums) are rebuilt for
+the cohort, the quantile thresholds and ordered rules are applied, and the result is written as the
+next version of the persona table; users outside the cohort are absent. The inputs equal the batch
+job's inputs once all rows are processed, so the final table equals the batch assignment. Every
+table version is derived from committed versions only, so a batch replayed after a restart
+rewrites the same versions.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ SUMS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType())] + [
     for c in SUM_COLUMNS
 ])
 ROWS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("rows", T.LongType())])
-SEEN_SCHEMA = T.StructType([T.StructField("session_id", T.StringType())])
 PERSONA_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("persona", T.StringType()),
                                T.StructField("perk", T.StringType())])
 
@@ -85,39 +85,41 @@ def persona_inputs_from_sums(sums: DataFrame, rows: DataFrame, users: DataFrame,
 def run_persona_refresh(stream: DataFrame, users: DataFrame, flights: DataFrame, hotels: DataFrame,
                         state_dir: str, checkpoint_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                         min_sessions: int = DEFAULT_MIN_SESSIONS, rules: PersonaRules = PersonaRules()) -> None:
-    """Process all available sessions, updating the persona table after each micro-batch."""
+    """Process all available sessions and refresh the persona table after each micro-batch.
+
+    ``stream`` is the raw session stream; it is consumed by two queries with their own checkpoints
+    under ``checkpoint_dir``. The row-count query runs first, so the persona refresh of the last
+    micro-batch sees every row.
+    """
     trips = materialize(trip_details(flights, hotels))
     users_small = materialize(users.select("user_id", "has_children").dropDuplicates(["user_id"]))
-    rows_dir, seen_dir, sums_dir = f"{state_dir}/user_rows", f"{state_dir}/seen", f"{state_dir}/user_sums"
+    rows_dir, sums_dir = f"{state_dir}/user_rows", f"{state_dir}/user_sums"
     persona_dir = f"{state_dir}/personas"
     spark = stream.sparkSession
+    recent = sessions_since(stream, cutoff).filter(F.col("session_id").isNotNull())
+
+    counts = recent.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+
+    def save_counts(batch: DataFrame, batch_id: int) -> None:
+        tables.upsert(batch, rows_dir, ["user_id"], batch_id)
+
+    _finish(counts.writeStream.outputMode("update").foreachBatch(save_counts)
+            .option("checkpointLocation", f"{checkpoint_dir}/rows").trigger(availableNow=True).start())
+
+    sums = _session_sums(recent.dropDuplicates(["session_id"]), trips)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        recent = sessions_since(batch, cutoff).filter(F.col("session_id").isNotNull()).persist()
-        counts = recent.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
-        tables.upsert(counts, rows_dir, ["user_id"], batch_id, tables.add_columns(["user_id"], ["rows"]))
-
-        earlier = [v for v in tables.committed_versions(spark, seen_dir) if v < batch_id]
-        fresh = recent.distinct()
-        if earlier:
-            seen = spark.read.schema(SEEN_SCHEMA).parquet(*[tables.version_path(seen_dir, v) for v in earlier])
-            fresh = fresh.join(seen, "session_id", "left_anti")
-        fresh = fresh.persist()
-        tables.write_version(fresh.select("session_id"), seen_dir, batch_id)
-
-        sums = _session_sums(fresh, trips)
-        tables.upsert(sums, sums_dir, ["user_id"], batch_id, tables.add_columns(["user_id"], SUM_COLUMNS))
-
-        all_rows = tables.read_version(spark, rows_dir, ROWS_SCHEMA, before=batch_id + 1)
+        tables.upsert(batch, sums_dir, ["user_id"], batch_id)
+        all_rows = tables.read_version(spark, rows_dir, ROWS_SCHEMA)
         all_sums = tables.read_version(spark, sums_dir, SUMS_SCHEMA, before=batch_id + 1)
         inputs = materialize(persona_inputs_from_sums(all_sums, all_rows, users_small, min_sessions))
-        personas = assign_personas(inputs, persona_thresholds(inputs, rules))
-        tables.write_version(personas, persona_dir, batch_id)
-        fresh.unpersist()
-        recent.unpersist()
+        tables.write_version(assign_personas(inputs, persona_thresholds(inputs, rules)), persona_dir, batch_id)
+
+    _finish(sums.writeStream.outputMode("update").foreachBatch(refresh)
+            .option("checkpointLocation", f"{checkpoint_dir}/sums").trigger(availableNow=True).start())
+
 
-    query = (stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

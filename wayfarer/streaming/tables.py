@@ -71,16 +71,3 @@ def upsert(batch: DataFrame, path: str, keys: list[str], version: int,
     updated = batch if combine is None else combine(previous, batch)
     kept = previous.join(batch.select(*keys).distinct(), keys, "left_anti")
     write_version(kept.unionByName(updated.select(*previous.columns)), path, version)
-
-
-def add_columns(keys: list[str], columns: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A ``combine`` for :func:`upsert` that adds the batch's values to the stored ones."""
-    def combine(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        p = previous.alias("p")
-        b = batch.alias("b")
-        joined = b.join(p, keys, "left")
-        return joined.select(*keys, *[
-            (F.coalesce(F.col(f"b.{c}"), F.lit(0)) + F.coalesce(F.col(f"p.{c}"), F.lit(0))).cast(
-                batch.schema[c].dataType).alias(c)
-            for c in columns])
-    return combine
