@@ -9,7 +9,7 @@
 
 Every profile is one ``groupBy("user_id").agg(...)`` over the base table, so Spark combines rows
 map-side before the shuffle (a user with a huge share of sessions costs one partial row per task).
-The only second level is the per-trip flag in ``multi_booking_rate``. Table-wide references (the
+The only second level is the per-trip flag in ``multi_booking_rate``. Table-wide maxima (the
 latest check-out, the latest session end) are one-row aggregates joined by broadcast.
 
 The base table repeats a trip's flight and hotel columns on every session of the trip, so money

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-user feature profiles and the persona rules.
+"""The per-user feature profiles and the persona rules stated in DuckDB SQL, used as test expectations.
 
 Statements read ``base`` (see :func:`wayfarer.operators.reports_sql.with_base`). Quantile flags use
 ``quantile_cont`` (linear interpolation) over users.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, profiles, features and personas.
+"""The results of the reports and profiles stated in DuckDB SQL, used as test expectations.
 
 Each statement reads a relation named ``base`` (the cohort base table) or the source tables and
 states what the Spark operator returns, in a second engine. :func:`with_base` prefixes the base
