@@ -84,3 +84,32 @@ def test_table_overview_counts(spark, odd_dir, name):
     assert got["session_id"]["data_type"] == "string" and got["session_start"]["data_type"] == "timestamp_ntz"
     assert got["user_id"]["rows"] == base.count()
     assert got["birthdate"]["non_null"] == base.filter("birthdate IS NOT NULL").count()
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir, tmp_path):
+    from wayfarer.plans.validation import validate_sessions
+    from wayfarer.sources.tables import read_table
+
+    out = str(tmp_path / "validated")
+    problems = validate_sessions(read_table(spark, odd_dir, "sessions"), read_table(spark, odd_dir, "users"), out)
+    blocking = {r["session_id"] for r in problems.collect()
+                if r["problem"] in ("bad_end", "end_before_start", "unknown_user")}
+    clean = spark.read.parquet(f"{out}/clean_sessions")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    clean_ids = [r["session_id"] for r in clean.select("session_id").collect()]
+    assert len(clean_ids) == len(set(clean_ids))
+    assert not blocking & set(clean_ids)
+    assert {r["session_id"] for r in quarantine.select("session_id").collect()} == blocking
+    assert dict(clean.dtypes)["session_end"] == "timestamp_ntz"
+    total = duck(odd_dir, "SELECT count(DISTINCT session_id) AS n FROM sessions")["n"][0]
+    assert len(clean_ids) + len(blocking) == total
+
+
+def test_eda_bundle_writes_every_report(spark, small_dir, tmp_path):
+    from wayfarer.plans.eda import REPORTS, eda_report_bundle
+
+    out = str(tmp_path / "eda")
+    index = {r["report"]: r for r in eda_report_bundle(spark, jobs.cohort_base_table(spark, small_dir), out).collect()}
+    assert set(index) == set(REPORTS)
+    assert index["booking_heatmap"]["rows"] == 168
+    assert index["conversion_rate"]["rows"] == 1
