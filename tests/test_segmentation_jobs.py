@@ -88,3 +88,15 @@ def test_sampled_silhouette_close_to_exact(spark, odd_dir):
     sampled = metrics.sampled_silhouette(pts.scaled, labels, pts.columns, label="persona", sample_size=200).first()
     assert sampled["sampled_points"] == 200
     assert abs(sampled["silhouette"] - exact) < 0.05
+
+
+def test_segment_profiles_match_pandas(points):
+    prof = seg.segment_profiles(points, k=3, starts=2).toPandas()
+    labels = seg.kmeans_labels(points, 3, starts=2).labels.toPandas()
+    raw = points.raw.toPandas().merge(labels, on="user_id")
+    expected = raw.groupby("cluster")[points.columns].mean()
+    sizes = raw.groupby("cluster").size()
+    assert len(prof) == 3 * len(points.columns)
+    for _, row in prof.iterrows():
+        assert row["mean"] == pytest.approx(expected.loc[row["cluster"], row["feature"]], rel=1e-9, abs=1e-12)
+        assert row["users"] == sizes[row["cluster"]]

@@ -364,3 +364,7 @@ def persona_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 def eda_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.eda_report_bundle(spark, _base(spark, data_dir), scratch_dir(spark, "eda-report"))
+
+
+def kmeans_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.segment_profiles(seg.segmentation_points(spark, data_dir))

@@ -238,3 +238,12 @@ def persona_labels(spark: SparkSession, data_dir: str) -> tuple[Points, DataFram
     pts = prepare_points(features.features_segmentation(base))
     labels = materialize(personas.persona_assignment(base).select("user_id", "persona"))
     return pts, labels
+
+
+def segment_profiles(points: Points, k: int = 4, starts: int = 10) -> DataFrame:
+    """Describe the k-means segments: per (cluster, feature) the mean of the unscaled feature over
+    the cluster's users, and the cluster's size. Clusters as in :func:`kmeans_labels`."""
+    labels = materialize(kmeans_labels(points, k, starts).labels)
+    means = personas.cluster_numeric_profile(points.raw, labels, label="cluster")
+    sizes = personas.cluster_sizes(labels, label="cluster")
+    return means.join(sizes, "cluster").select("cluster", "feature", "mean", "users")
