@@ -113,3 +113,23 @@ def test_eda_bundle_writes_every_report(spark, small_dir, tmp_path):
     assert set(index) == set(REPORTS)
     assert index["booking_heatmap"]["rows"] == 168
     assert index["conversion_rate"]["rows"] == 1
+
+
+def test_pivot_counts_leave_empty_cells_null(spark):
+    from wayfarer.operators.reports import pivot_counts
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 2), (None, 1), ("b", None)], "r string, c int")
+    got = {r["r"]: (r["1"], r["2"]) for r in pivot_counts(df, "r", "c", [1, 2]).collect()}
+    assert got == {"a": (2, 1), "b": (None, 1)}
+
+
+def test_pca_pipeline_projects_onto_leading_component(spark):
+    import numpy as np
+
+    from wayfarer.plans.segmentation import pca_pipeline
+
+    df = spark.createDataFrame([(1, 0.0, 1.0), (2, 1.0, 2.0), (3, 4.0, 3.0), (4, 5.0, 4.0)], "user_id long, x double, y double")
+    model = pca_pipeline(["x", "y"], 1).fit(df)
+    scores = np.array([r["pcs"][0] for r in model.transform(df).orderBy("user_id").collect()])
+    assert abs(scores.mean()) < 1e-9
+    assert abs(np.corrcoef(scores, [0, 1, 4, 5])[0, 1]) > 0.9

@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wayfarer.functions.time import elapsed_days, minutes_between
 from wayfarer.functions.values import age_group, count_true, mean_flag, nz
@@ -39,6 +40,22 @@ def _div(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def present(df: DataFrame, names: list[str]) -> list[str]:
+    """The names, in the given order, that are columns of ``df`` (for optional inputs)."""
+    return [n for n in names if n in df.columns]
+
+
+def first_present(df: DataFrame, names: list[str]) -> str | None:
+    found = present(df, names)
+    return found[0] if found else None
+
+
+# Optional inputs used when a session table carries them; the output gains the matching columns.
+OPTIONAL_FLAGS = ["is_logged_in", "is_mobile"]
+OPTIONAL_MEASURES = ["email_opens", "email_clicks", "page_views", "clicks", "events_count"]
+DEVICE_COLUMNS = ["device", "device_type", "os", "browser", "source", "utm_source"]
+
+
 def _table_max(users: DataFrame, column: str, alias: str) -> DataFrame:
     """A one-row table with the maximum of a per-user column, joined to every user by broadcast."""
     return F.broadcast(users.agg(F.max(column).alias(alias)))
@@ -134,8 +151,15 @@ def _behavior(base: DataFrame, as_of: dt.datetime, epsilon: float, with_rooms: b
 
 
 def features_behavior(base: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per-user behaviour features; nulls are kept where a feature has no input."""
-    return _behavior(base, as_of, epsilon=1e-6, with_rooms=False).select(*BEHAVIOR_COLUMNS)
+    """Per-user behaviour features; nulls are kept where a feature has no input.
+
+    When the base table has ``flight_distance_km``, ``avg_km_flown`` (its mean) is added at the end.
+    """
+    out = _behavior(base, as_of, epsilon=1e-6, with_rooms=False).select(*BEHAVIOR_COLUMNS)
+    if "flight_distance_km" in base.columns:
+        km = base.groupBy("user_id").agg(F.avg("flight_distance_km").alias("avg_km_flown"))
+        out = out.join(km, "user_id", "left")
+    return out
 
 
 SEGMENTATION_EXTRA = [
@@ -211,6 +235,23 @@ def value_base(base: DataFrame) -> DataFrame:
     )
 
 
+def _value_optional_aggregates(rows: DataFrame) -> list[tuple[Column, str]]:
+    """Aggregates for optional session columns: flag sums, measure means and sums, the top device."""
+    out = [(count_true(f).alias(f"{f}_sum"), f"{f}_sum") for f in present(rows, OPTIONAL_FLAGS)]
+    for m in present(rows, OPTIONAL_MEASURES):
+        out.append((F.avg(F.col(m).cast("double")).alias(f"{m}_mean"), f"{m}_mean"))
+        out.append((nz(F.sum(F.col(m).cast("double"))).alias(f"{m}_sum"), f"{m}_sum"))
+    device = first_present(rows, DEVICE_COLUMNS)
+    if device:
+        out.append((F.mode(device, deterministic=True).alias("top_device"), "top_device"))
+    return out
+
+
+def value_optional_columns(base: DataFrame) -> list[str]:
+    """Names of the extra value features the base table's optional columns provide."""
+    return [name for _, name in _value_optional_aggregates(base)]
+
+
 def features_value_unflagged(base: DataFrame) -> DataFrame:
     """Value features without the population flags (``high_value_flag``, ``frequent_flag``)."""
     rows = value_base(base)
@@ -227,6 +268,8 @@ def features_value_unflagged(base: DataFrame) -> DataFrame:
         F.min("birthdate").alias("__birthdate"),
         F.max("session_end").alias("__last_end"),
     ]
+    extra = _value_optional_aggregates(rows)
+    aggs += [a for a, _ in extra]
     # The user-grain table is stored once: the table-wide latest session end is read from it.
     per_user = materialize(rows.groupBy("user_id").agg(*aggs))
     table_end = _table_max(per_user, "__last_end", "__table_end")
@@ -272,6 +315,7 @@ def features_value(base: DataFrame) -> DataFrame:
         *[c for c in VALUE_COLUMNS if c not in ("high_value_flag", "frequent_flag")],
         _above("total_revenue_usd", revenue_cut).alias("high_value_flag"),
         _above("sessions_count", sessions_cut).alias("frequent_flag"),
+        *value_optional_columns(base),
     )
 
 
@@ -291,7 +335,8 @@ def features_activity(base: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
     """
     age_days = elapsed_days("birthdate", _ts(as_of))
     gender = F.when(F.col("gender") == "F", 0).when(F.col("gender") == "M", 1)
-    df = base.groupBy("user_id").agg(
+    extra, extra_names = _activity_optional_aggregates(base)
+    df = base.groupBy("user_id").agg(*extra,
         F.max(F.floor(age_days / F.lit(365))).cast("bigint").alias("age"),
         F.max(gender).cast("int").alias("gender"),
         F.max(F.col("married").cast("int")).alias("married"),
@@ -310,11 +355,38 @@ def features_activity(base: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Da
         F.sum("base_fare_usd").alias("total_flight_fare_usd"),
         F.count_distinct("destination").alias("n_unique_destinations"),
     )
+    if "booking_date" in base.columns:
+        df = df.withColumn("days_active", elapsed_days("first_booking", "last_booking"))
+        extra_names = [n for n in extra_names if n not in ("first_booking", "last_booking")] + [
+            "first_booking", "last_booking", "days_active"]
     out = []
-    for c in ACTIVITY_COLUMNS:
-        if c == "user_id":
+    for c in ACTIVITY_COLUMNS + extra_names:
+        dtype = df.schema[c].dataType
+        if c == "user_id" or isinstance(dtype, T.TimestampNTZType):
             out.append(F.col(c))
         else:
-            dtype = df.schema[c].dataType.simpleString()
-            out.append(F.coalesce(F.col(c), F.lit(0).cast(dtype)).alias(c))
+            out.append(F.coalesce(F.col(c), F.lit(0).cast(dtype.simpleString())).alias(c))
     return df.select(*out)
+
+
+def _activity_optional_aggregates(base: DataFrame) -> tuple[list[Column], list[str]]:
+    """Activity aggregates for optional columns: session duration, hotel spend, a stored age,
+    distinct countries and trip types, and booking dates (first, last, distinct months)."""
+    aggs, names = [], []
+    for source, stem in (("session_duration", "session_duration"), ("hotel_total_spend_usd", "hotel_spend_usd")):
+        if source in base.columns:
+            aggs += [F.avg(F.col(source).cast("double")).alias(f"avg_{stem}"),
+                     F.sum(F.col(source).cast("double")).alias(f"total_{stem}")]
+            names += [f"avg_{stem}", f"total_{stem}"]
+    if "age" in base.columns:
+        aggs.append(F.avg(F.col("age").cast("double")).alias("avg_age"))
+        names.append("avg_age")
+    for source, name in (("country", "n_unique_countries"), ("trip_type", "n_unique_trip_types")):
+        if source in base.columns:
+            aggs.append(F.count_distinct(source).alias(name))
+            names.append(name)
+    if "booking_date" in base.columns:
+        aggs += [F.min("booking_date").alias("first_booking"), F.max("booking_date").alias("last_booking"),
+                 F.count_distinct(F.trunc(F.to_date("booking_date"), "month")).alias("bookings_per_month")]
+        names += ["bookings_per_month", "first_booking", "last_booking"]
+    return aggs, names

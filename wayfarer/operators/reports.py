@@ -304,3 +304,13 @@ def destination_seasonality(base: DataFrame, n_destinations: int = 5) -> DataFra
             .select("month", "destination",
                     F.when(F.col("__month_total").isNotNull(), F.coalesce(F.col("__n"), F.lit(0).cast("bigint")))
                     .alias("departures")))
+
+
+def pivot_counts(df: DataFrame, rows: str, columns: str, values: list | None = None) -> DataFrame:
+    """Two-way counts: one row per ``rows`` value, one column per ``columns`` value (nulls left out).
+
+    An empty cell is null, as in a pivot table; pass ``values`` to fix the column set and order
+    (otherwise Spark finds the distinct values first). Use ``na.fill(0)`` for a crosstab.
+    """
+    kept = df.filter(F.col(rows).isNotNull() & F.col(columns).isNotNull())
+    return kept.groupBy(rows).pivot(columns, values).count()

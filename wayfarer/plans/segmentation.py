@@ -202,6 +202,16 @@ def k_selection_report(points: Points, output_dir: str, ks=K_RANGE, starts: int
 
 # A reusable scoring model
 
+def pca_pipeline(columns: list[str], n_components: int = 2) -> Pipeline:
+    """An unfitted assemble -> standardise -> PCA pipeline; ``fit`` it on users, ``transform``
+    scores new rows into ``pcs`` (a vector of the first ``n_components`` components)."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=columns, outputCol="__raw"),
+        StandardScaler(inputCol="__raw", outputCol="__scaled", withMean=True, withStd=True),
+        PCA(k=n_components, inputCol="__scaled", outputCol="pcs"),
+    ])
+
+
 def cluster_scoring_model(train: DataFrame, columns: list[str], k: int = 2, seed: int = 42,
                           threshold: float = VARIANCE_TARGET) -> PipelineModel:
     """Fit assemble -> standardise -> PCA (components reaching ``threshold``) -> k-means as one
