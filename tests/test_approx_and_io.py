@@ -133,3 +133,21 @@ def test_pca_pipeline_projects_onto_leading_component(spark):
     scores = np.array([r["pcs"][0] for r in model.transform(df).orderBy("user_id").collect()])
     assert abs(scores.mean()) < 1e-9
     assert abs(np.corrcoef(scores, [0, 1, 4, 5])[0, 1]) > 0.9
+
+
+def test_density_curve_matches_numpy_kernel_sum(spark, small_dir):
+    import numpy as np
+
+    from wayfarer.operators.reports import density_curve
+
+    base = jobs.cohort_base_table(spark, small_dir)
+    got = density_curve(base, "page_clicks", "flight_booked", points=11).toPandas()
+    raw = base.select("flight_booked", "page_clicks").toPandas()
+    for flag, part in raw.groupby("flight_booked"):
+        x = part["page_clicks"].to_numpy(dtype=float)
+        h = x.std(ddof=1) * len(x) ** (-0.2)
+        grid = np.linspace(x.min(), x.max(), 11)
+        want = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(1) / (len(x) * h * np.sqrt(2 * np.pi))
+        curve = got[got["flight_booked"] == flag].sort_values("grid_index")
+        assert np.allclose(curve["x"], grid)
+        assert np.allclose(curve["density"], want, rtol=1e-9)

@@ -8,6 +8,7 @@ months, histogram bins) are tiny generated tables left-joined to the counts.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -314,3 +315,30 @@ def pivot_counts(df: DataFrame, rows: str, columns: str, values: list | None = N
     """
     kept = df.filter(F.col(rows).isNotNull() & F.col(columns).isNotNull())
     return kept.groupBy(rows).pivot(columns, values).count()
+
+
+def density_curve(df: DataFrame, value: str, by: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density of ``value`` per ``by`` group on ``points`` evenly spaced grid points
+    from the group's minimum to its maximum, with Scott's bandwidth (sample deviation x n^(-1/5)).
+
+    Values are first reduced to (group, value, count), so the kernel sum runs over distinct values
+    only; the grid is a small generated table. Groups with fewer than two values or no spread get
+    no curve. Columns: ``by``, ``grid_index``, ``x``, ``density``.
+    """
+    spark = _spark(df)
+    vals = df.select(by, F.col(value).cast("double").alias("__x")).filter(F.col("__x").isNotNull())
+    counts = vals.groupBy(by, "__x").agg(F.count(F.lit(1)).alias("__c"))
+    stats = vals.groupBy(by).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__x").alias("__lo"), F.max("__x").alias("__hi"),
+        F.stddev_samp("__x").alias("__sd"),
+    ).filter((F.col("__n") >= 2) & (F.col("__sd") > 0) & (F.col("__hi") > F.col("__lo")))
+    stats = stats.withColumn("__h", F.col("__sd") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
+    grid = spark.range(points).select(F.col("id").cast("int").alias("grid_index"))
+    at = F.broadcast(stats.crossJoin(F.broadcast(grid)).withColumn(
+        "x", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("grid_index") / F.lit(points - 1)))
+    z = (F.col("x") - F.col("__x")) / F.col("__h")
+    kernel = F.col("__c") * F.exp(-0.5 * z * z)
+    norm = F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
+    return (counts.join(at, by).groupBy(by, "grid_index", "x", "__n", "__h")
+            .agg(F.sum(kernel).alias("__k"))
+            .select(by, "grid_index", "x", (F.col("__k") / norm).alias("density")))
