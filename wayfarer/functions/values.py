@@ -15,11 +15,6 @@ def nz(x) -> Column:
     return F.coalesce(_c(x), F.lit(0))
 
 
-def as_int(flag) -> Column:
-    """A boolean as 0/1 (null stays null)."""
-    return _c(flag).cast("int")
-
-
 def count_true(flag) -> Column:
     """Number of rows where the boolean is true, as an aggregate."""
     return F.count_if(_c(flag))

@@ -67,20 +67,6 @@ def persona_inputs(base: DataFrame) -> DataFrame:
     )
 
 
-PERSONA_INPUT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("revenue", T.DoubleType()),
-    T.StructField("sessions", T.LongType()),
-    T.StructField("cancellation_rate", T.DoubleType()),
-    T.StructField("nights_mean", T.DoubleType()),
-    T.StructField("rooms_mean", T.DoubleType()),
-    T.StructField("bags_mean", T.DoubleType()),
-    T.StructField("hotel_sum", T.LongType()),
-    T.StructField("kids", T.BooleanType()),
-    T.StructField("disc", T.DoubleType()),
-])
-
-
 def persona_thresholds(inputs: DataFrame, rules: PersonaRules = PersonaRules()) -> dict[str, float | None]:
     """The quantile thresholds of the rules, exact over users with nulls skipped."""
     wanted = {
