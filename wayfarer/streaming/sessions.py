@@ -8,7 +8,9 @@ Progress is committed to the checkpoint folder with each batch, so a stopped que
 same folders continues where it stopped without losing or double counting rows.
 
 The ``run_*`` helpers process everything available and stop (``availableNow``); in production the
-same queries run with a processing-time trigger.
+same queries run with a processing-time trigger. Deduplication keeps one state key per session, so
+long-running deployments should set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB provider before the first start (the provider is fixed per checkpoint).
 """
 
 from __future__ import annotations
