@@ -133,12 +133,23 @@ def segmentation_run(points: Points, output_dir: str, methods: tuple[str, ...] =
     spark = points.scaled.sparkSession
     _write(points.raw, f"{output_dir}/user_features_raw")
     _write(points.scaled, f"{output_dir}/user_features_scaled")
+    wide = points.scaled.select("user_id")
+    for m in methods:
+        labels = method_labels(points, m, n_clusters, eps, min_samples).withColumnRenamed("cluster", f"cluster_{m}")
+        _write(labels, f"{output_dir}/labels_{m}")
+        wide = wide.join(spark.read.parquet(f"{output_dir}/labels_{m}"), "user_id")
+    wide = materialize(wide)
+    # One pass over the point pairs scores every method; noise (-1) is scored as one more cluster.
+    sils = metrics.silhouettes(points.scaled, wide, points.columns, [f"cluster_{m}" for m in methods])
     rows = []
     for m in methods:
-        labels = materialize(method_labels(points, m, n_clusters, eps, min_samples))
-        _write(labels.withColumnRenamed("cluster", f"cluster_{m}"), f"{output_dir}/labels_{m}")
-        sil, dbi, n = score_labels(points, labels)
-        rows.append((m, sil, dbi, n))
+        labels = wide.select("user_id", F.col(f"cluster_{m}").alias("cluster"))
+        n = labels.filter(F.col("cluster") != -1).select("cluster").distinct().count()
+        if n < 2:
+            rows.append((m, None, None, n))
+            continue
+        dbi = metrics.davies_bouldin(points.scaled, labels, points.columns).first()["davies_bouldin"]
+        rows.append((m, sils[f"cluster_{m}"][0], dbi, n))
     _write(pca_project_points(points, 2), f"{output_dir}/pca_projection")
     result = spark.createDataFrame(rows, "method string, silhouette double, davies_bouldin double, n_clusters long")
     _write(result, f"{output_dir}/clustering_metrics")
@@ -154,12 +165,14 @@ def kmeans_sweep(points: DataFrame, columns: list[str], ks=K_RANGE, starts: int
 def silhouette_sweep_of(points: Points, output_dir: str, ks=K_RANGE, starts: int = 10) -> DataFrame:
     """Silhouette of k-means for each k, the best k marked; labels for every k are written."""
     spark = points.scaled.sparkSession
-    rows = []
-    for k, res in kmeans_sweep(points.scaled, points.columns, ks, starts).items():
-        labels = materialize(res.labels)
-        _write(labels, f"{output_dir}/labels_k{k}")
-        sil = metrics.silhouette(points.scaled, labels, points.columns).first()["silhouette"]
-        rows.append((k, sil))
+    wide = points.scaled.select("user_id")
+    fits = kmeans_sweep(points.scaled, points.columns, ks, starts)
+    for k, res in fits.items():
+        _write(res.labels, f"{output_dir}/labels_k{k}")
+        wide = wide.join(spark.read.parquet(f"{output_dir}/labels_k{k}").withColumnRenamed("cluster", f"k{k}"), "user_id")
+    # One pass over the point pairs scores every k.
+    sils = metrics.silhouettes(points.scaled, materialize(wide), points.columns, [f"k{k}" for k in fits])
+    rows = [(k, sils[f"k{k}"][0]) for k in fits]
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -np.inf, -r[0]))[0]
     return spark.createDataFrame([(k, s, k == best) for k, s in rows], "k int, silhouette double, best boolean")
 
@@ -184,12 +197,15 @@ def k_selection_report(points: Points, output_dir: str, ks=K_RANGE, starts: int
     n_comp = comps.count_for(threshold)
     projected = materialize(project(points.scaled, comps, n_comp))
     pcs = [f"pc{i + 1}" for i in range(n_comp)]
-    rows, fits = [], {}
-    for k, res in km.fit_kmeans_many(projected, list(ks), pcs, starts=starts).items():
-        labels = materialize(res.labels)
-        fits[k] = labels
-        sil = metrics.silhouette(points.scaled, labels, points.columns).first()["silhouette"]
-        rows.append((k, sil, res.inertia))
+    fitted = km.fit_kmeans_many(projected, list(ks), pcs, starts=starts)
+    wide = points.scaled.select("user_id")
+    for k, res in fitted.items():
+        wide = wide.join(res.labels.withColumnRenamed("cluster", f"k{k}"), "user_id")
+    wide = materialize(wide)
+    fits = {k: wide.select("user_id", F.col(f"k{k}").alias("cluster")) for k in fitted}
+    # Silhouettes in the full standardised space, every k in one pass over the point pairs.
+    sils = metrics.silhouettes(points.scaled, wide, points.columns, [f"k{k}" for k in fitted])
+    rows = [(k, sils[f"k{k}"][0], res.inertia) for k, res in fitted.items()]
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -np.inf, -r[0]))[0]
     scores = spark.createDataFrame([(k, s, i, k == best) for k, s, i in rows],
                                    "k int, silhouette double, inertia double, best boolean")
