@@ -111,11 +111,6 @@ def method_labels(points: Points, method: str, n_clusters: int = 4, eps: float =
     raise ValueError(f"unknown clustering method {method!r}; expected one of {', '.join(METHODS)}")
 
 
-def score_labels(points: Points, labels: DataFrame) -> tuple[float | None, float | None, int]:
-    row = metrics.evaluate_clustering(points.scaled, labels, points.columns).first()
-    return row["silhouette"], row["davies_bouldin"], row["n_clusters"]
-
-
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
