@@ -322,7 +322,8 @@ def density_curve(df: DataFrame, value: str, by: str, points: int = 100) -> Data
     from the group's minimum to its maximum, with Scott's bandwidth (sample deviation x n^(-1/5)).
 
     Values are first reduced to (group, value, count), so the kernel sum runs over distinct values
-    only; the grid is a small generated table. Groups with fewer than two values or no spread get
+    only; the grid (groups x points rows, broadcast) is a small generated table, so ``by`` must have
+    few values, such as a flag. Groups with fewer than two values or no spread get
     no curve. Columns: ``by``, ``grid_index``, ``x``, ``density``.
     """
     spark = _spark(df)
