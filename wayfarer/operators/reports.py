@@ -343,3 +343,8 @@ def density_curve(df: DataFrame, value: str, by: str, points: int = 100) -> Data
     return (counts.join(at, by).groupBy(by, "grid_index", "x", "__n", "__h")
             .agg(F.sum(kernel).alias("__k"))
             .select(by, "grid_index", "x", (F.col("__k") / norm).alias("density")))
+
+
+def sorted_preview(df: DataFrame, order_by: list, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the given order (column names or sort expressions)."""
+    return df.orderBy(*order_by).limit(n)
