@@ -29,6 +29,11 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal; its wall-clock value does not depend on any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def micros_between(start, end) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))

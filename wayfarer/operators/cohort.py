@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.functions.time import parse_session_end
+from wayfarer.functions.time import ntz_literal, parse_session_end
 from wayfarer.operators.skew import hot_keys, salted_join
 from wayfarer.session import materialize
 from wayfarer.sources.tables import FLIGHTS_SCHEMA, HOTELS_SCHEMA, SESSIONS_SCHEMA, USERS_SCHEMA
@@ -44,7 +44,7 @@ BASE_COLUMNS = (
 
 def sessions_since(sessions: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Sessions that start strictly after ``cutoff`` (a session exactly at the cutoff is out)."""
-    return sessions.filter(F.col("session_start") > F.lit(cutoff).cast("timestamp_ntz"))
+    return sessions.filter(F.col("session_start") > ntz_literal(cutoff))
 
 
 def active_users(sessions: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF,

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfarer.functions.time import elapsed_days, minutes_between
+from wayfarer.functions.time import elapsed_days, minutes_between, ntz_literal
 from wayfarer.functions.values import age_group, count_true, mean_flag, nz
 from wayfarer.operators.quantiles import exact_quantiles
 from wayfarer.session import materialize
@@ -33,7 +33,7 @@ DEFAULT_AS_OF = dt.datetime(2023, 8, 1)
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def _div(numerator: Column, denominator: Column) -> Column:

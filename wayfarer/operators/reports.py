@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.time import (
-    WEEKDAY_NAMES, elapsed_days, minutes_between, month_name_of, month_start,
+    WEEKDAY_NAMES, elapsed_days, minutes_between, ntz_literal, month_name_of, month_start,
     weekday_index, weekday_name,
 )
 from wayfarer.functions.values import booked, ratio, route_label
@@ -194,7 +194,7 @@ def age_histogram(base: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, n_bins: i
     Age is whole days from birthdate to ``as_of`` divided by 365, rounded down.
     """
     values = materialize(
-        base.select(F.floor(elapsed_days("birthdate", F.lit(as_of).cast("timestamp_ntz")) / 365).alias("age"),
+        base.select(F.floor(elapsed_days("birthdate", ntz_literal(as_of)) / 365).alias("age"),
                     "flight_booked")
         .filter(F.col("age").isNotNull()))
     return (_bins(values, "age", n_bins, keep_empty=False, by=["flight_booked"])
