@@ -49,3 +49,21 @@ def test_weekday_names_are_full_english(spark):
     df = spark.createDataFrame([(dt.datetime(2023, 1, 2 + i),) for i in range(7)], "t timestamp_ntz")
     assert [r["w"] for r in df.select(weekday_name("t").alias("w")).collect()] == [
         "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from wayfarer import jobs
+
+    def snapshot():
+        users = sorted(tuple(r) for r in jobs.active_users(spark, small_dir).collect())
+        hours = sorted(tuple(r) for r in jobs.bookings_by_hour(spark, small_dir).collect())
+        ages = sorted((r["user_id"], r["age"]) for r in jobs.features_activity(spark, small_dir).collect())
+        return users, hours, ages
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
