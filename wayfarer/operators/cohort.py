@@ -7,7 +7,7 @@ Plan shape (big side = recent sessions):
 
 1. ``active_users``: count recent rows per user. Partial aggregation combines rows map-side,
    so a user holding a large share of rows costs one row per map task in the shuffle. The
-   user-grain result is stored once and read by the hot-user lookup and by the join.
+   user-grain result is cached once and read by the hot-user lookup and by the join.
 2. Distinct sessions, again combined map-side, so a group of copies never reaches one task whole.
 3. Inner join with the cohort's user rows on ``user_id``; this both restricts to the cohort and
    attaches the user columns. Hot users are salted (:mod:`wayfarer.operators.skew`).
@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.time import ntz_literal, parse_session_end
 from wayfarer.operators.skew import hot_keys, salted_join
-from wayfarer.session import materialize
 from wayfarer.sources.tables import FLIGHTS_SCHEMA, HOTELS_SCHEMA, SESSIONS_SCHEMA, USERS_SCHEMA
 
 DEFAULT_CUTOFF = dt.datetime(2023, 1, 4)
@@ -105,9 +105,10 @@ def base_table(sessions: DataFrame, users: DataFrame, flights: DataFrame, hotels
     ``session_end`` is parsed from text; ``hotel_per_room_usd`` is renamed
     ``hotel_price_per_room_night_usd``. Joined columns are null when nothing matches.
     """
-    # The cohort (one row per active user) is stored once: both the hot-user lookup and the join
-    # read it, so the sessions are scanned and counted once for it.
-    cohort = materialize(active_users(sessions, cutoff, min_sessions))
+    # The cohort (one row per active user) is cached: the hot-user lookup computes it and the join
+    # reads the cached rows, so the sessions are scanned and counted once for it. A lost executor
+    # recomputes its part from the short lineage.
+    cohort = active_users(sessions, cutoff, min_sessions).persist(StorageLevel.MEMORY_AND_DISK)
     cohort_users = cohort.select("user_id").join(users.select("user_id", *USER_COLUMNS), "user_id", "left")
     hot = hot_keys(cohort, "user_id", "recent_sessions", rows_per_task)
 
