@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfarer.llm.decontamination import without_benchmark
 from wayfarer.llm.harmonic_packing import pack_documents
 from wayfarer.llm.jaccard_join import first_of_each_group
-from wayfarer.llm.jobs import table, tokenizer_file
+from wayfarer.llm.jobs import table, tokenizer_files
 from wayfarer.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from wayfarer.llm.line_templates import drop_recurring_lines
 from wayfarer.session import materialize
@@ -42,7 +42,7 @@ def without_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents, laid out in sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file())
+    return pack_documents(docs, *tokenizer_files())
 
 
 STAGES = [

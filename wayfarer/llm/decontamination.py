@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.llm.membership import key_bitmap, may_hold
-from wayfarer.llm.words import NOT_ALPHANUMERIC, hash_words, shingles
+from wayfarer.llm.words import NOT_ALPHANUMERIC, hash_words, shingles, slices
 from wayfarer.session import materialize
 
 #: Words of a seed.
@@ -49,7 +49,7 @@ def _passages(bitmap: np.ndarray, reach: int):
     and a passage extends so far beyond its hits that any item with one of these seeds fits in.
     """
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             words, first = hash_words(batch.column(1), NOT_ALPHANUMERIC)
             grams = shingles(words, SEED_WORDS) if len(words) >= SEED_WORDS else words[:0]
             hits = np.flatnonzero(may_hold(bitmap, grams))
@@ -100,16 +100,14 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
     return best >> 32, best & (one - 1), end
 
 
-def _scores(batches, rows: int = 256):
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part = batch.slice(at, rows)
-            passages, items = ([np.asarray(x.values) for x in part.column(c)] for c in (3, 4))
-            score, start, end = align(passages, items)
-            offset = part.column(2).to_numpy(zero_copy_only=False)
-            share = score / np.array([len(x) for x in items])
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(share), pa.array(offset + start), pa.array(offset + end)],
-                                             names=["id", "item", "score", "first_word", "end_word"])
+def _scores(batches):
+    for batch in slices(batches, 256):
+        passages, items = ([np.asarray(x.values) for x in batch.column(c)] for c in (3, 4))
+        score, start, end = align(passages, items)
+        offset = batch.column(2).to_numpy(zero_copy_only=False)
+        share = score / np.array([len(x) for x in items])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share), pa.array(offset + start), pa.array(offset + end)],
+                                         names=["id", "item", "score", "first_word", "end_word"])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, id_column: str = "doc_id",

@@ -12,15 +12,21 @@ from __future__ import annotations
 
 import re
 from array import array
+from base64 import b64decode
 from collections import defaultdict
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.words import slices
+
 #: Share of its part of a sequence that a piece may leave empty before it is cut.
 SLACK = 1 / 32
+#: How byte-level BPE splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose token ids a task remembers.
 REMEMBERED = 400_000
 _ID_BYTES = 4
@@ -30,24 +36,29 @@ class _Encoder:
     """Token ids of texts as little-endian 32-bit integers, remembering the ids of words.
 
     Byte-level BPE never merges across the start of a word with its leading space, so texts are
-    encoded word by word. Texts with white space that this rule doesn't split alike are encoded whole.
+    encoded word by word. Texts with white space that this rule doesn't split alike are encoded whole,
+    as are those that spell out a special token.
     """
 
-    _irregular = re.compile(r"\s \s|\s \Z").search
-
-    def __init__(self, path: str):
+    def __init__(self, path: str, ranks_path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._irregular = re.compile("|".join([r"\s \s|\s \Z", *special])).search
+        with open(ranks_path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._word_ids = Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
-        new = list(words.difference(known))
-        known.update(zip(new, self._ids([space + w for w in new])))
+        for word in words.difference(known):
+            known[word] = array("I", self._word_ids(space + word)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.first) + len(self.later) > REMEMBERED:
@@ -56,7 +67,7 @@ class _Encoder:
         self._learn(self.first, {w[0] for w in split if w}, "")
         self._learn(self.later, set().union(*(w[1:] for w in split if w)), " ")
         later = self.later.__getitem__
-        return [b"".join((self.first[w[0]], *map(later, w[1:]))) if w else self._ids([t])[0] for t, w in zip(texts, split)]
+        return [b"".join((self.first[w[0]], *map(later, w[1:]))) if w else self._whole(t) for t, w in zip(texts, split)]
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -114,7 +125,13 @@ class _Bins:
 _FIELDS = ["start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
 
 
-def _pack(path: str, capacity: int, end_id: int, id_type: pa.DataType, batch_texts: int = 256):
+@lru_cache(maxsize=1)
+def _encoder(path: str, ranks_path: str) -> _Encoder:
+    """One encoder per Python worker: tasks that follow each other know the same words."""
+    return _Encoder(path, ranks_path)
+
+
+def _pack(path: str, ranks_path: str, capacity: int, end_id: int, id_type: pa.DataType):
     end = array("I", [end_id]).tobytes()
     schema = pa.schema([("id", id_type), *((f, pa.int64()) for f in _FIELDS[:-1]), (_FIELDS[-1], pa.binary())])
 
@@ -124,23 +141,21 @@ def _pack(path: str, capacity: int, end_id: int, id_type: pa.DataType, batch_tex
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def run(batches):
-        encoder, bins = _Encoder(path), _Bins(capacity, TaskContext.get().partitionId() << 36)
-        for batch in batches:
-            for at in range(0, batch.num_rows, batch_texts):
-                part = batch.slice(at, batch_texts)
-                ids = [x + end for x in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
-                for doc, tokens in zip(part.column(0).to_pylist(), ids):
-                    total, start = len(tokens) // _ID_BYTES, 0
-                    for length, k in cut_lengths(total, capacity):
-                        bins.add(k, (doc, start, total, tokens[start * _ID_BYTES:(start + length) * _ID_BYTES]))
-                        start += length
-                yield out(bins)
+        encoder, bins = _encoder(path, ranks_path), _Bins(capacity, TaskContext.get().partitionId() << 36)
+        for batch in slices(batches, 256):
+            ids = [x + end for x in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+            for doc, tokens in zip(batch.column(0).to_pylist(), ids):
+                total, start = len(tokens) // _ID_BYTES, 0
+                for length, k in cut_lengths(total, capacity):
+                    bins.add(k, (doc, start, total, tokens[start * _ID_BYTES:(start + length) * _ID_BYTES]))
+                    start += length
+            yield out(bins)
         bins.finish()
         yield out(bins)
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
+def pack_documents(docs: DataFrame, tokenizer_file: str, ranks_file: str, capacity: int = 2048, end_id: int = 1,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per piece of a document: (id, start, length, doc_tokens, sequence_id, offset, token_ids).
 
@@ -148,12 +163,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     ``start`` counts the document's ids before the piece, ``offset`` the ids before it in its sequence,
     and ``token_ids`` holds the piece's ids as little-endian unsigned 32-bit integers. Repeated rows are
     packed once each; other columns are not read. No sequence is longer than ``capacity``; ids of
-    sequences are unique but not consecutive. ``tokenizer_file`` must exist on every executor.
+    sequences are unique but not consecutive. ``tokenizer_file`` (JSON of a byte-level BPE) and ``ranks_file`` (its vocabulary by
+    rank, which encodes single words faster) must exist on every executor.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
     kind = docs.schema[id_column].dataType
     packed = docs.select(id_column, F.col(text_column).cast("string")).mapInArrow(
-        _pack(tokenizer_file, capacity, end_id, to_arrow_type(kind)),
+        _pack(tokenizer_file, ranks_file, capacity, end_id, to_arrow_type(kind)),
         f"id {kind.simpleString()}, " + ", ".join(f"{f} long" for f in _FIELDS[:-1]) + ", token_ids binary")
     return packed.withColumnRenamed("id", id_column)

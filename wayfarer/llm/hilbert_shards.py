@@ -7,10 +7,13 @@ and file statistics let readers skip most files for a filter on any of them.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.llm.small_tables import small_table
+
 #: Levels per column are 2 to this power; the grid has at most 2^(LEVEL_BITS * columns) cells.
 LEVEL_BITS = 4
 #: Rows of one cell that are numbered together.
@@ -77,8 +80,8 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 8, id_colu
     for index, *cell, count in order:
         starts.append((*cell, index, total, -(-count // RUN_ROWS)))
         total += count
-    grid = docs.sparkSession.createDataFrame(
-        starts, ", ".join(f"{n} int" for n in names) + ", curve_index long, __start long, __runs long")
+    grid = small_table(docs.sparkSession, starts, **dict.fromkeys(names, pa.int32()),
+                       **dict.fromkeys(["curve_index", "__start", "__runs"], pa.int64()))
     # A cell may hold a large share of all rows: its rows are dealt into runs by their id's hash.
     rest = F.xxhash64(*docs.columns)
     dealt = placed.join(grid, names).withColumn("__run", F.pmod(F.xxhash64(F.col(id_column), rest), F.col("__runs")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.membership import key_bitmap, may_hold
 from wayfarer.llm.set_partition import difference_bound, signatures
-from wayfarer.llm.words import distinct, hash_words, mix, shingles
+from wayfarer.llm.words import distinct, hash_words, mix, shingles, slices
 from wayfarer.session import materialize
 
 #: A set's parity sketch has this many 64-bit words.
@@ -51,7 +51,7 @@ def _profiles(size: int, percent: int):
     def run(batches):
         seen: set[int] = set()
         nothing = np.zeros(0, np.uint64)
-        for batch in batches:
+        for batch in slices(batches):
             nodes, counts, keys = [], [], []
             for elements in _sets(batch.column(1), size):
                 node = _set_key(elements) if len(elements) else None
@@ -76,7 +76,7 @@ def _members(size: int, bitmap: np.ndarray):
     """Arrow function: full sets and sketches of the documents whose set may be in the bitmap."""
     def run(batches):
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             nodes, sets, sketches = [], [], []
             for elements in _sets(batch.column(0), size):
                 if len(elements) and (node := _set_key(elements)) not in seen \

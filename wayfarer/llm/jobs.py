@@ -24,9 +24,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_files() -> list[str]:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names, and its vocabulary by rank."""
+    return [os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("json", "tiktoken")]
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
+    pieces = pack_documents(table(spark, data_dir, "documents"), *tokenizer_files())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.small_tables import small_table
+from wayfarer.llm.words import slices
+
 UNDETERMINED = "und"
 BUCKET_BITS = 14
 _BUCKETS = 1 << BUCKET_BITS
@@ -61,7 +64,7 @@ def tf_idf(text: str, idf: np.ndarray) -> np.ndarray:
 
 def _document_frequencies(batches):
     total, found = 0, np.zeros(_BUCKETS, np.int64)
-    for batch in batches:
+    for batch in slices(batches):
         for text in batch.column(0).to_pylist():
             total += 1
             found += gram_counts(text) > 0
@@ -134,7 +137,8 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 600,
     for row in rows.select("text").mapInArrow(_document_frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         found[row.bucket + 1] = row.n
     idf = np.log((1 + found[0]) / (1 + found[1:])) + 1
-    shares = rows.sparkSession.createDataFrame([(r["lang"], documents_per_language / r["count"] * 1_000_003) for r in sizes], "lang string, below double")
+    shares = small_table(rows.sparkSession, [(r["lang"], documents_per_language / r["count"] * 1_000_003) for r in sizes],
+                         lang=pa.string(), below=pa.float64())
     sample = rows.join(shares, "lang").filter("draw < below").select("draw", "text", "lang")
     weights = np.zeros((_BUCKETS + 1, len(languages)))
     for row in sample.repartition(1).mapInArrow(_train(idf, languages), "bucket long, w array<double>").collect():
@@ -144,7 +148,7 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 600,
 
 def _predict(model: LanguageModel):
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = [], []
             for text in batch.column(1).to_pylist():
                 if not text or not model.languages or not _letter(text):

@@ -9,9 +9,12 @@ J of 0.25 or more.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.small_tables import small_table
+
 BANDS = 16
 
 #: Common licence notices by SPDX identifier; "LicenseRef-..." where SPDX has none.
@@ -33,13 +36,16 @@ NOTICES = [
 
 def license_notices(spark: SparkSession) -> DataFrame:
     """(license_id, text) of the built-in notices."""
-    return spark.createDataFrame(NOTICES, "license_id string, text string")
+    return small_table(spark, NOTICES, license_id=pa.string(), text=pa.string())
 
 
-def _pairs(text: Column) -> Column:
-    """Hashes of all pairs of adjacent words, in order; words are runs of letters and digits, case aside."""
-    words = F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
-    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+def _pairs(table: DataFrame, text: str, *keep: Column) -> DataFrame:
+    """One row per pair of adjacent words, with its position and hash; words are runs of letters and digits, case aside."""
+    words = table.select(*keep, F.split(F.lower(F.trim(F.regexp_replace(text, "^[^\\p{L}\\p{N}]+", ""))), "[^\\p{L}\\p{N}]+").alias("words"))
+    names = [c for c in words.columns if c != "words"]
+    both = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("b"))
+    return (words.select(*names, F.posexplode(both).alias("at", "pair")).filter("pair.b <> ''")
+            .select(*names, "at", F.xxhash64("pair.a", "pair.b").alias("pair")))
 
 
 def _minima(pair: str) -> list[Column]:
@@ -59,15 +65,13 @@ def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float =
     at the same word, the best match counts. Notices of fewer than two
     words, null and empty texts match nothing. Rows with the same id count as one document. Other columns are not read.
     """
-    notice = (notices.select("license_id", F.array_compact(_pairs(F.col("text"))).alias("pairs")).filter(F.size("pairs") > 0)
+    notice = (_pairs(notices, "text", F.col("license_id")).groupBy("license_id")
               # Notices share windows with others of about their length.
-              .withColumn("step", F.pow(2.0, F.ceil(F.log2(F.size("pairs") + 1))).cast("int"))
-              .withColumn("pairs", F.array_distinct("pairs")))
+              .agg(F.collect_set("pair").alias("pairs"), F.pow(2.0, F.ceil(F.log2(F.count(F.lit(1)) + 1))).cast("int").alias("step")))
     known = notice.select("step", F.explode("pairs").alias("pair"))
     signed = (notice.select("license_id", "step", "pairs", F.explode("pairs").alias("pair")).groupBy("license_id", "step", "pairs")
               .agg(F.array(*_minima("pair")).alias("minima")).select("license_id", "step", "pairs", _bands(F.col("minima"))))
-    hits = (docs.select(F.col(id_column).alias("id"), F.posexplode(_pairs(F.col(text_column))).alias("at", "pair"))
-            .join(known.distinct(), "pair"))
+    hits = _pairs(docs, text_column, F.col(id_column).alias("id")).join(known.distinct(), "pair")
     start = F.floor(F.col("at") / F.col("step"))
     windows = (hits.select("id", "step", "at", "pair", F.explode(F.array(start - 1, start)).alias("window"))
                .groupBy("id", "step", "window")

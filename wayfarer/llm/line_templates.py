@@ -5,7 +5,7 @@ the short lines of a node share a template when most of their tokens agree, and
 don't are variable too. Other lines are their own template.
 
 A template recurs if unrelated documents hold it. Copies of one document are not unrelated: documents
-are told apart by a min-hash of their clauses, and the number that counts is the effective number of
+are told apart by a min-hash of their sentences, and the number that counts is the effective number of
 such families (the inverse of the chance that two documents with the line belong to one family). So the
 lines of a document that was copied a thousand times stay, for a document-level operator to judge.
 """
@@ -23,24 +23,25 @@ MIN_TOKENS, FIELD_TOKENS = 3, 24
 AGREEMENT = 0.75
 
 
-def _masked(line: Column) -> Column:
-    """The line with every number as one variable field."""
-    return F.regexp_replace(F.trim(line), "[0-9]+", "0")
+def _masked(text: Column) -> Column:
+    """The text with every number as one variable field."""
+    return F.regexp_replace(text, "[0-9]+", "0")
 
 
 def _family(text: Column, key: Column) -> Column:
-    """Min-hash of the text's longer clauses: near copies mostly share it, unrelated texts don't."""
-    clauses = F.filter(F.split(text, "[.,;:!?\\n]+"), lambda c: F.length(c) >= 20)
-    return F.coalesce(F.array_min(F.transform(clauses, lambda c: F.xxhash64(c))), key)
+    """Min-hash of the text's longer sentences: near copies mostly share it, unrelated texts don't."""
+    sentences = F.filter(F.split(text, "\\."), lambda s: F.length(s) >= 20)
+    return F.coalesce(F.array_min(F.transform(sentences, lambda s: F.xxhash64(s))), key)
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each document's distinct lines: (doc, family, line, node, tokens); tokens are hashes, for short lines only."""
     key = F.xxhash64(id_column, text_column)
+    # A document's own columns come before its lines are exploded, or Spark computes them for every line.
     lines = (docs.filter(F.col(text_column).isNotNull())
-             .select(key.alias("doc"), _family(F.col(text_column), key).alias("family"),
-                     F.explode(F.array_distinct(F.split(text_column, "\n"))).alias("line"))
-             .select("doc", "family", _masked(F.col("line")).alias("line")))
+             .select(key.alias("doc"), _family(F.col(text_column), key).alias("family"), F.array_distinct(F.split(_masked(F.col(text_column)), "\n")).alias("lines"))
+             .select("doc", "family", F.explode("lines").alias("line"))
+             .select("doc", "family", F.trim("line").alias("line")))
     count = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     hashes = F.transform(F.split("line", " "), lambda t: F.hash(t))
     return (lines.withColumn("n", count).filter(F.col("n") >= MIN_TOKENS)
@@ -88,7 +89,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str
     """
     found = recurring_lines(docs, min_documents, id_column, text_column).withColumnsRenamed({"doc": "__doc", "lines": "__lines"})
     split = F.split(text_column, "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("__lines", F.xxhash64(_masked(line))))
+    kept = F.filter(split, lambda line: ~F.array_contains("__lines", F.xxhash64(F.trim(_masked(line)))))
     cleaned = (docs.withColumn("__doc", F.xxhash64(id_column, text_column)).join(found, "__doc", "left")
                .withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept)))
     text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join("__kept", "\n"))

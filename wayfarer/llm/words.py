@@ -48,6 +48,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def slices(batches, rows: int = 512):
+    """The rows of Arrow batches in smaller batches, so that a task's memory doesn't depend on Spark's batch size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a string array and the offsets between its texts; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
