@@ -28,7 +28,8 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
 # Extract and subsets
 
 def cohort_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _base(spark, data_dir)
+    """Write the base table and return the written rows."""
+    return materialize(_base(spark, data_dir))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def describe_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # Personas and their profiles
 
 def persona_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return personas.persona_assignment(_base(spark, data_dir))
+    """Write the persona table, one row per user_id, and return the written rows."""
+    return materialize(personas.persona_assignment(_base(spark, data_dir)))
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

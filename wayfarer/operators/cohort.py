@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.time import ntz_literal, parse_session_end
 from wayfarer.operators.skew import hot_keys, salted_join
+from wayfarer.session import materialize
 from wayfarer.sources.tables import FLIGHTS_SCHEMA, HOTELS_SCHEMA, SESSIONS_SCHEMA, USERS_SCHEMA
 
 DEFAULT_CUTOFF = dt.datetime(2023, 1, 4)
@@ -105,10 +105,9 @@ def base_table(sessions: DataFrame, users: DataFrame, flights: DataFrame, hotels
     ``session_end`` is parsed from text; ``hotel_per_room_usd`` is renamed
     ``hotel_price_per_room_night_usd``. Joined columns are null when nothing matches.
     """
-    # The cohort (one row per active user) is cached: the hot-user lookup computes it and the join
-    # reads the cached rows, so the sessions are scanned and counted once for it. A lost executor
-    # recomputes its part from the short lineage.
-    cohort = active_users(sessions, cutoff, min_sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    # The cohort (one row per active user) is stored for this call: the hot-user lookup and the join
+    # both read it, and a later call sees sessions that were added meanwhile.
+    cohort = materialize(active_users(sessions, cutoff, min_sessions))
     cohort_users = cohort.select("user_id").join(users.select("user_id", *USER_COLUMNS), "user_id", "left")
     hot = hot_keys(cohort, "user_id", "recent_sessions", rows_per_task)
 

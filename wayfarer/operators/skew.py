@@ -6,7 +6,7 @@ exceeds ``rows_per_task`` are salted: their rows on the large side are spread ov
 ``ceil(count / rows_per_task)`` salt values, and the matching rows of the small side are
 replicated once per salt value. Other keys keep salt 0 and join as usual.
 
-The hot-key table is broadcast; its size is bounded by ``max_hot_keys`` rows.
+The hot-key table is broadcast; it has at most one row per ``rows_per_task`` rows of the large side.
 """
 
 from __future__ import annotations
@@ -18,17 +18,15 @@ SALT = "__salt"
 SALTS = "__salts"
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_task: int, max_hot_keys: int = 10_000) -> DataFrame:
-    """Keys with more than ``rows_per_task`` rows and their salt count, at most ``max_hot_keys`` of them.
+def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_task: int) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows and their salt count.
 
     ``counts`` holds one row per key with its row count (a pre-aggregated table). The hot keys are
-    found once, with a distributed ordered limit, and returned as a small local table, so every
+    found once and returned as a small local table, so every
     later use broadcasts the same bounded list instead of recomputing it.
     """
     rows = (
         counts.filter(F.col(count_col) > F.lit(rows_per_task))
-        .orderBy(F.col(count_col).desc(), F.col(key))
-        .limit(max_hot_keys)
         .select(F.col(key), F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(SALTS))
         .collect()
     )
