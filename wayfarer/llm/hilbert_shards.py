@@ -69,10 +69,11 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 8, id_colu
     """All rows with ``curve_index``, ``shard`` and ``slot``; shard sizes differ by one row at most.
 
     Rows are in order of curve index, then of id; ``slot`` numbers a shard's rows from 0. Every column
-    of ``docs`` is kept. Nulls take a column's lowest level. Repeated rows take one slot each. An empty
+    of ``docs`` is kept, but for any of those three names. Nulls take a column's lowest level. Repeated rows take one slot each. An empty
     table gives an empty result.
     """
     names = [f"__level{i}" for i in range(len(columns))]
+    docs = docs.withColumnsRenamed({c: f"__own_{c}" for c in ("curve_index", "shard", "slot") if c not in columns})
     placed = docs.select("*", *[level.alias(n) for level, n in zip(_levels(docs, columns), names)])
     cells = placed.groupBy(*names).count().collect()  # bounded by the grid
     order = sorted((hilbert_index(tuple(row[:-1]), LEVEL_BITS), *row) for row in cells)
@@ -94,7 +95,7 @@ def hilbert_shards(docs: DataFrame, columns: list[str], shards: int = 8, id_colu
     return (dealt.join(runs, ["curve_index", "__run"]).withColumn("__at", position)
             .withColumn("shard", F.expr(f"int(__at * {shards} div {count})"))
             .withColumn("slot", F.expr(f"__at - (shard * {count}L + {shards - 1}) div {shards}"))
-            .select(*docs.columns, "curve_index", "shard", "slot"))
+            .select(*[c for c in docs.columns if c not in ("curve_index", "shard", "slot") and not c.startswith("__own_")], "curve_index", "shard", "slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

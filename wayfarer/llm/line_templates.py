@@ -81,7 +81,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "d
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All rows and columns of ``docs``, the text without boilerplate lines, and ``dropped_lines``.
+    """All rows and columns of ``docs``, the text without boilerplate lines, and ``dropped_lines``
+    (in place of any column of that name).
 
     A line is boilerplate if its template is held by ``min_documents`` unrelated documents in effect.
     Texts without such lines, null and empty texts stay as they are; a text of boilerplate alone becomes
@@ -94,4 +95,4 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str
                .withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept)))
     text = F.when(F.col("__lines").isNull(), F.col(text_column)).otherwise(F.array_join("__kept", "\n"))
     dropped = F.when(F.col("__lines").isNull(), 0).otherwise(F.size(split) - F.size("__kept"))
-    return cleaned.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns], dropped.cast("long").alias("dropped_lines"))
+    return cleaned.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns if c != "dropped_lines"], dropped.cast("long").alias("dropped_lines"))
