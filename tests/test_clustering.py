@@ -195,3 +195,16 @@ def test_ward_clusters_two_groups(spark):
     pts = np.array([[0, 0, 0], [1, 0, 0], [4, 0, 0], [5, 0, 0]], dtype=float)
     got = ward_clusters(_frame(spark, pts), 2, COLS).orderBy("user_id").collect()
     assert [r["cluster"] for r in got] == [0, 0, 1, 1]
+
+
+def test_dbscan_keeps_neighbours_at_exactly_eps(spark):
+    points = spark.createDataFrame([(i, 3.0 * i, 4.0 * i, 0.0) for i in range(12)], "user_id long, a double, b double, c double")
+    assert {r["cluster"] for r in dbscan.dbscan(points, eps=5.0, min_samples=2).collect()} == {0}
+
+
+def test_kmeans_fills_every_cluster_beyond_twenty_thousand_points(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, 0.1, size=(n, 2)) for c, n in ((0, 21_000), (5, 300), (9, 3))])
+    frame = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "user_id long, a double, b double")
+    fit = kmeans.fit_kmeans(frame, 3, starts=2)
+    assert sorted(r["count"] for r in fit.labels.groupBy("cluster").count().collect()) == [3, 300, 21_000]

@@ -47,3 +47,19 @@ def test_cohort_edges_and_trip_choice(spark):
     assert fares == {"t0": 200.0, "t1": 50.0, "t2": None}
     unmatched = got["d2"]
     assert unmatched["birthdate"] is None and unmatched["gender"] is None and unmatched["hotel_name"] is None
+
+
+def test_a_later_run_sees_replaced_sessions(spark, tmp_path):
+    def write(users):
+        rows = [_session(f"{u}-{i}", u, CUT + dt.timedelta(hours=i + 1)) for u in users for i in range(8)]
+        spark.createDataFrame(rows, cohort.SESSIONS_SCHEMA).write.mode("overwrite").parquet(str(tmp_path / "sessions"))
+
+    def users_found():
+        base = cohort.base_table(spark.read.parquet(str(tmp_path / "sessions")), *[
+            spark.createDataFrame([], s) for s in (cohort.USERS_SCHEMA, cohort.FLIGHTS_SCHEMA, cohort.HOTELS_SCHEMA)])
+        return {r["user_id"] for r in base.select("user_id").distinct().collect()}
+
+    write([1, 2])
+    assert users_found() == {1, 2}
+    write([2, 3, 4])
+    assert users_found() == {2, 3, 4}
