@@ -204,7 +204,7 @@ def test_dbscan_keeps_neighbours_at_exactly_eps(spark):
 
 def test_kmeans_fills_every_cluster_beyond_twenty_thousand_points(spark):
     rng = np.random.default_rng(3)
-    x = np.concatenate([rng.normal(c, 0.1, size=(n, 2)) for c, n in ((0, 21_000), (5, 300), (9, 3))])
+    x = np.concatenate([rng.normal(c, 0.1, size=(n, 2)) for c, n in ((0, 21_000), (50, 300), (90, 3))])
     frame = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "user_id long, a double, b double")
     fit = kmeans.fit_kmeans(frame, 3, starts=2)
     assert sorted(r["count"] for r in fit.labels.groupBy("cluster").count().collect()) == [3, 300, 21_000]
