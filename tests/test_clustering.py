@@ -5,9 +5,9 @@ import itertools
 import numpy as np
 import pytest
 
-from wayfarer.clustering import dbscan, kmeans, metrics
+from wayfarer.clustering import dbscan, kmeans, metrics, ward
 from wayfarer.clustering.points import fit_components, fit_scaler
-from wayfarer.clustering.ward import ward_clusters, ward_merge
+from wayfarer.clustering.ward import ward_clusters
 
 COLS = ["x", "y", "z"]
 
@@ -182,13 +182,14 @@ def brute_ward(x, k):
     return sorted(sorted(g) for g in groups)
 
 
-@pytest.mark.parametrize("seed,n,k", [(4, 25, 4), (7, 60, 5), (9, 40, 2)])
-def test_ward_merge_matches_brute_force(seed, n, k):
-    rng = np.random.default_rng(seed)
-    pts = rng.normal(size=(n, 3))
-    groups = ward_merge(pts, np.ones(len(pts)), k)
-    got = sorted(sorted(np.nonzero(groups == g)[0].tolist()) for g in np.unique(groups))
-    assert got == brute_ward(pts, k)
+@pytest.mark.parametrize("seed,n,k,last", [(4, 25, 4, 2_000), (7, 60, 5, 2_000), (9, 40, 2, 2_000), (7, 60, 5, 8), (4, 25, 4, 1)])
+def test_ward_clusters_match_brute_force(spark, monkeypatch, seed, n, k, last):
+    monkeypatch.setattr(ward, "TILE", 9)
+    pts = np.random.default_rng(seed).normal(size=(n, 3))
+    groups = {}
+    for r in ward_clusters(_frame(spark, pts), k, COLS, last=last).collect():
+        groups.setdefault(r["cluster"], []).append(r["user_id"] - 1)
+    assert [sorted(groups[c]) for c in range(k)] == brute_ward(pts, k)
 
 
 def test_ward_clusters_two_groups(spark):
