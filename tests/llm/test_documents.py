@@ -138,7 +138,7 @@ def test_language_of_unseen_texts(spark):
     rows = [(i, " ".join(words(random.Random(i).randint(3, 60), i, letters[lang])), lang) for i, lang in enumerate(list(letters) * 60)]
     train = spark.createDataFrame(rows[:120] + [(900, None, "xa"), (901, "abc", None)], "doc_id long, text string, lang string")
     model = language_id.train_language_model(train)
-    test = spark.createDataFrame([r[:2] for r in rows[120:]] + [(1000, None), (1001, ""), (1002, "12 !?")], "doc_id long, text string")
+    test = spark.createDataFrame([r[:2] for r in rows[120:]] + [(1000, None), (1001, ""), (1002, "12 !? \u00b2 \u00bd")], "doc_id long, text string")
     got = {r.doc_id: r for r in language_id.identify_languages(test, model).collect()}
     assert [(got[i].lang_pred, got[i].score) for i in (1000, 1001, 1002)] == [("und", 0.0)] * 3
     hits = [got[i].lang_pred == lang for i, _, lang in rows[120:]]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from wayfarer.session import materialize
 SEED_WORDS = 4
 #: A seed is rare if at most so many items hold it; an item's rarest seeds always count.
 RARE_ITEMS = 5
+_CELLS = 1 << 20
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -100,8 +102,15 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarr
     return best >> 32, best & (one - 1), end
 
 
-def _scores(batches):
+def _even_slices(batches):
+    """Slices of up to 256 rows, fewer where a passage is long, so that an alignment's tables stay small."""
     for batch in slices(batches, 256):
+        longest = pc.max(pc.list_value_length(batch.column(3))).as_py()
+        yield from slices([batch], max(1, _CELLS // longest))
+
+
+def _scores(batches):
+    for batch in _even_slices(batches):
         passages, items = ([np.asarray(x.values) for x in batch.column(c)] for c in (3, 4))
         score, start, end = align(passages, items)
         offset = batch.column(2).to_numpy(zero_copy_only=False)

@@ -8,7 +8,6 @@ on a part of the sample that the regression has not seen. Whole texts are scored
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,6 @@ UNDETERMINED = "und"
 BUCKET_BITS = 14
 _BUCKETS = 1 << BUCKET_BITS
 _BLOCK = 1 << 18
-_letter = re.compile(r"[^\W\d_]").search
 
 
 @dataclass
@@ -124,11 +122,11 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 600,
     """Fit a model on rows with a text and a language; others are ignored.
 
     The regression sees about ``documents_per_language`` rows of each language, picked by a hash of their
-    id; document frequencies count all rows. Without labelled rows the model knows no language.
+    id and text, repeated rows once; document frequencies count all rows. Without labelled rows the model knows no language.
     """
     rows = labelled.filter(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(
         F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang"),
-        F.abs(F.xxhash64(F.col(id_column)) % 1_000_003).alias("draw"))
+        F.abs(F.xxhash64(F.col(id_column), F.col(text_column)) % 1_000_003).alias("draw"))
     sizes = rows.groupBy("lang").count().orderBy("lang").collect()  # one row per language
     if not sizes:
         return LanguageModel([], np.zeros((_BUCKETS, 0)), np.zeros(0), np.ones(_BUCKETS))
@@ -139,7 +137,7 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 600,
     idf = np.log((1 + found[0]) / (1 + found[1:])) + 1
     shares = small_table(rows.sparkSession, [(r["lang"], documents_per_language / r["count"] * 1_000_003) for r in sizes],
                          lang=pa.string(), below=pa.float64())
-    sample = rows.join(shares, "lang").filter("draw < below").select("draw", "text", "lang")
+    sample = rows.join(shares, "lang").filter("draw < below").select("draw", "text", "lang").distinct()
     weights = np.zeros((_BUCKETS + 1, len(languages)))
     for row in sample.repartition(1).mapInArrow(_train(idf, languages), "bucket long, w array<double>").collect():
         weights[row.bucket] = row.w
@@ -151,7 +149,7 @@ def _predict(model: LanguageModel):
         for batch in slices(batches):
             names, scores = [], []
             for text in batch.column(1).to_pylist():
-                if not text or not model.languages or not _letter(text):
+                if not text or not model.languages or not any(map(str.isalpha, text)):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
