@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.llm.components import connected_components
+from wayfarer.llm.components import component_links
 from wayfarer.llm.membership import key_bitmap, may_hold
 from wayfarer.llm.set_partition import difference_bound, signatures
 from wayfarer.llm.words import distinct, hash_words, mix, shingles, slices
@@ -123,7 +123,7 @@ def _fits(percent: int) -> Column:
 
 
 def _link(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame | None:
-    """(node, component) of all sets that link with another one.
+    """(node, component) of all sets that link with a smaller node.
 
     Rounds with leaders go on while they link a tenth of the sets or more, so their number grows with
     the logarithm of a group's size; one comparison of all that is still apart completes the result.
@@ -141,7 +141,7 @@ def _link(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame | No
         linked = found.count()
         if groups is not None:
             found = found.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = materialize(connected_components(found))
+        groups = component_links(found)
         if last:
             return groups
 
