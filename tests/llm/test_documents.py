@@ -109,6 +109,25 @@ def test_recurring_lines_leave_copies_alone(spark):
         assert rows[i].dropped_lines == (text or "").count("archive")
 
 
+def dropped_lines(spark, texts):
+    rows = line_templates.drop_recurring_lines(table(spark, texts)).collect()
+    return [r.dropped_lines for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def sentences(n, seed):
+    return [" ".join(words(9, 1000 * seed + i)) + "." for i in range(n)]
+
+
+def test_many_copies_do_not_outweigh_unrelated_documents(spark):
+    notice = "Printed by the town library"
+    story = sentences(12, 1)
+    # Every copy has a sentence of its own.
+    copies = ["\n".join([*story[:i % 12], *sentences(1, 100 + i), *story[i % 12 + 1:], notice]) for i in range(80)]
+    others = ["\n".join([*sentences(4, 200 + i), notice]) for i in range(8)]
+    assert dropped_lines(spark, copies + others) == [1] * 88
+    assert dropped_lines(spark, copies + others[:3]) == [0] * 83
+
+
 def test_licenses(spark):
     notices = dict(license_scan.NOTICES)
     filler = " ".join(words(300, 3))

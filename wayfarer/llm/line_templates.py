@@ -4,10 +4,9 @@ Numbers in a line are variable fields. The tree has one node per token count and
 the short lines of a node share a template when most of their tokens agree, and the positions where they
 don't are variable too. Other lines are their own template.
 
-A template recurs if unrelated documents hold it. Copies of one document are not unrelated: documents
-are told apart by a min-hash of their sentences, and the number that counts is the effective number of
-such families (the inverse of the chance that two documents with the line belong to one family). So the
-lines of a document that was copied a thousand times stay, for a document-level operator to judge.
+A template recurs if unrelated documents hold it. Copies of one document are not unrelated: a document with
+n near copies counts as an n-th. So the lines of a document that was copied a thousand times stay, for a
+document-level operator to judge, unless enough other documents hold them too.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from wayfarer.session import materialize
 MIN_TOKENS, FIELD_TOKENS = 3, 24
 #: Share of a line's tokens that must agree with its node's template.
 AGREEMENT = 0.75
+#: Near copies share more than this part of their sentences; SENTENCES of a document, those of lowest hash, are compared.
+COPIED, SENTENCES = 0.75, 32
 
 
 def _masked(text: Column) -> Column:
@@ -28,24 +29,43 @@ def _masked(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "0")
 
 
-def _family(text: Column, key: Column) -> Column:
-    """Min-hash of the text's longer sentences: near copies mostly share it, unrelated texts don't."""
-    sentences = F.filter(F.split(text, "\\."), lambda s: F.length(s) >= 20)
-    return F.coalesce(F.array_min(F.transform(sentences, lambda s: F.xxhash64(s))), key)
+def _sentences(text: Column) -> Column:
+    """Hashes of the text's longer sentences, lowest first."""
+    longer = F.filter(F.split(F.replace(text, F.lit("\n"), F.lit(".")), "\\."), lambda s: F.length(s) >= 20)
+    return F.slice(F.sort_array(F.array_distinct(F.transform(longer, lambda s: F.xxhash64(F.trim(s))))), 1, SENTENCES)
+
+
+def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(doc, copies) of the documents with near copies: how many documents hold the sentence at the quantile 1 - COPIED.
+
+    Boilerplate doesn't make documents copies while it is a smaller part of them, nor do a few edits hide a copy.
+    """
+    text = F.col(text_column)
+    # Written first, or Spark cuts the texts anew for each use. A text without longer sentences counts as one.
+    own = materialize(docs.filter(text.isNotNull()).select(F.xxhash64(id_column, text_column).alias("doc"), F.xxhash64(text).alias("whole"),
+                                                           _sentences(text).alias("own")))
+    held = (own.withColumn("own", F.when(F.size("own") > 0, F.col("own")).otherwise(F.array("whole")))
+            .select("doc", F.size("own").alias("n"), F.explode("own").alias("sentence")))
+    shared = held.groupBy("sentence").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    counts = F.sort_array(F.collect_set(F.struct("copies", "sentence")))
+    # Sentences of one document only come first in the order, but are not in the list.
+    return (held.join(shared, "sentence").groupBy("doc", "n").agg(counts.alias("counts"))
+            .withColumn("at", F.floor(F.col("n") * (1 - COPIED)).cast("int") - F.col("n") + F.size("counts"))
+            .filter("at >= 0").select("doc", F.col("counts")[F.col("at")]["copies"].alias("copies")))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each document's distinct lines: (doc, family, line, node, tokens); tokens are hashes, for short lines only."""
+    """Each document's distinct lines: (doc, line, node, tokens); tokens are hashes, for short lines only."""
     key = F.xxhash64(id_column, text_column)
     # A document's own columns come before its lines are exploded, or Spark computes them for every line.
     lines = (docs.filter(F.col(text_column).isNotNull())
-             .select(key.alias("doc"), _family(F.col(text_column), key).alias("family"), F.array_distinct(F.split(_masked(F.col(text_column)), "\n")).alias("lines"))
-             .select("doc", "family", F.explode("lines").alias("line"))
-             .select("doc", "family", F.trim("line").alias("line")))
+             .select(key.alias("doc"), F.array_distinct(F.split(_masked(F.col(text_column)), "\n")).alias("lines"))
+             .select("doc", F.explode("lines").alias("line"))
+             .select("doc", F.trim("line").alias("line")))
     count = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     hashes = F.transform(F.split("line", " "), lambda t: F.hash(t))
     return (lines.withColumn("n", count).filter(F.col("n") >= MIN_TOKENS)
-            .select("doc", "family", F.xxhash64("line").alias("line"),
+            .select("doc", F.xxhash64("line").alias("line"),
                     F.xxhash64("n", F.substring_index("line", " ", 2)).alias("node"),
                     F.when(F.col("n") <= FIELD_TOKENS, hashes).alias("tokens")))
 
@@ -72,19 +92,21 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "d
     ``doc`` is ``xxhash64(id, text)``, so rows that share an id don't mix.
     """
     lines = materialize(_lines(docs, id_column, text_column))
-    placed = materialize(lines.select("doc", "family", "line").join(_shared_templates(lines), "line", "left")
-                         .select("doc", "family", "line", F.coalesce("template", "line").alias("template")))
-    recurring = (placed.groupBy("template", "family").agg(F.count(F.lit(1)).cast("double").alias("n"))
-                 .groupBy("template").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-                 .filter(F.col("n") * F.col("n") >= min_documents * F.col("squares")).select("template"))
-    return placed.join(recurring, "template").groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    placed = materialize(lines.select("doc", "line").join(_shared_templates(lines), "line", "left")
+                         .select("doc", "line", F.coalesce("template", "line").alias("template")))
+    frequent = placed.groupBy("template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents).select("template")
+    held = materialize(placed.join(frequent, "template").join(_copies(docs, id_column, text_column), "doc", "left"))
+    # The sum of n n-ths may fall short of one by a rounding error.
+    recurring = (held.groupBy("template").agg(F.sum(1 / F.coalesce("copies", F.lit(1))).alias("unrelated"))
+                 .filter(F.col("unrelated") >= min_documents - 1e-6).select("template"))
+    return held.join(recurring, "template").groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, the text without boilerplate lines, and ``dropped_lines``
     (in place of any column of that name).
 
-    A line is boilerplate if its template is held by ``min_documents`` unrelated documents in effect.
+    A line is boilerplate if ``min_documents`` unrelated documents hold its template; near copies count as one.
     Texts without such lines, null and empty texts stay as they are; a text of boilerplate alone becomes
     empty. Repeated rows are treated alike.
     """
