@@ -128,6 +128,13 @@ def test_many_copies_do_not_outweigh_unrelated_documents(spark):
     assert dropped_lines(spark, copies + others[:3]) == [0] * 83
 
 
+def test_long_passages_do_not_make_documents_copies(spark):
+    for seed in range(6):
+        passage = " ".join(sentences(5, 300 + seed))
+        texts = ["\n".join([*sentences(5, 400 + 20 * seed + i), passage]) for i in range(7)]
+        assert dropped_lines(spark, texts) == [1] * 7
+
+
 def test_licenses(spark):
     notices = dict(license_scan.NOTICES)
     filler = " ".join(words(300, 3))
