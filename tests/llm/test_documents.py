@@ -135,6 +135,13 @@ def test_long_passages_do_not_make_documents_copies(spark):
         assert dropped_lines(spark, texts) == [1] * 7
 
 
+def test_templates_that_share_their_first_words(spark):
+    names = words(24, 7)
+    kinds = ["This page was written for {} by our own staff", "This page may be copied from {} without any fee", "This page is kept at the {} archive since spring"]
+    texts = ["\n".join([*sentences(4, 600 + i), kinds[i % 3].format(name)]) for i, name in enumerate(names)]
+    assert dropped_lines(spark, texts) == [1] * 24
+
+
 def test_licenses(spark):
     notices = dict(license_scan.NOTICES)
     filler = " ".join(words(300, 3))

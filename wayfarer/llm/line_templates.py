@@ -1,8 +1,9 @@
 """Removal of boilerplate lines that recur across documents, by a fixed-depth template tree.
 
-Numbers in a line are variable fields. The tree has one node per token count and pair of leading tokens;
-the short lines of a node share a template when most of their tokens agree, and the positions where they
-don't are variable too. Other lines are their own template.
+Numbers in a line are variable fields. The tree has one node per token count and pair of leading tokens.
+A node holds several templates: a line belongs to the one made of the three quarters of its tokens that are
+most frequent at their places in the node. Lines of one template share their constant tokens, and those are
+more frequent than any value of a variable field.
 
 A template recurs if unrelated documents hold it. Copies of one document are not unrelated: a document with
 n near copies counts as an n-th. So the lines of a document that was copied a thousand times stay, for a
@@ -18,7 +19,7 @@ from wayfarer.session import materialize
 
 #: Lines with fewer tokens are never boilerplate, lines with more than FIELD_TOKENS have no variable words.
 MIN_TOKENS, FIELD_TOKENS = 3, 24
-#: Share of a line's tokens that must agree with its node's template.
+#: Share of a line's tokens that must agree with its template.
 AGREEMENT = 0.75
 #: Near copies share more than this part of their sentences; SENTENCES of a document, those of lowest hash, are compared.
 COPIED, SENTENCES = 0.75, 32
@@ -55,35 +56,31 @@ def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each document's distinct lines: (doc, line, node, tokens); tokens are hashes, for short lines only."""
-    key = F.xxhash64(id_column, text_column)
+    """Each document's distinct lines: (doc, line, node, n, words), with the hash, the node and the number of tokens."""
     # A document's own columns come before its lines are exploded, or Spark computes them for every line.
     lines = (docs.filter(F.col(text_column).isNotNull())
-             .select(key.alias("doc"), F.array_distinct(F.split(_masked(F.col(text_column)), "\n")).alias("lines"))
+             .select(F.xxhash64(id_column, text_column).alias("doc"), F.array_distinct(F.split(_masked(F.col(text_column)), "\n")).alias("lines"))
              .select("doc", F.explode("lines").alias("line"))
-             .select("doc", F.trim("line").alias("line")))
-    count = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
-    hashes = F.transform(F.split("line", " "), lambda t: F.hash(t))
+             .select("doc", F.trim("line").alias("words")))
+    count = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
     return (lines.withColumn("n", count).filter(F.col("n") >= MIN_TOKENS)
-            .select("doc", F.xxhash64("line").alias("line"),
-                    F.xxhash64("n", F.substring_index("line", " ", 2)).alias("node"),
-                    F.when(F.col("n") <= FIELD_TOKENS, hashes).alias("tokens")))
-
-
-def _shared_templates(lines: DataFrame) -> DataFrame:
-    """(line, template) of the short lines that agree with the template of their node."""
-    variants = lines.filter("tokens is not null").groupBy("node", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("w"))
-    fields = (variants.select("node", "w", F.posexplode("tokens").alias("at", "token"))
-              .groupBy("node", "at", "token").agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("lines"))
-              .groupBy("node", "at").agg(F.max_by("token", F.struct("w", "token")).alias("token"), F.max("w").alias("top"),
-                                         F.sum("w").alias("w"), F.sum("lines").alias("lines"))
-              .filter("lines > 1"))
-    constant = F.when(F.col("top") * 2 > F.col("w"), F.col("token"))
-    nodes = fields.groupBy("node").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", constant.alias("token")))),
-                                                   lambda x: x["token"]).alias("template"))
-    agreeing = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: F.coalesce(a == b, F.lit(False))), lambda same: same))
-    return (variants.join(nodes, "node").filter(agreeing >= AGREEMENT * F.size("tokens"))
-            .select("line", F.col("node").alias("template")))
+            .select("doc", F.xxhash64("words").alias("line"), F.xxhash64("n", F.substring_index("words", " ", 2)).alias("node"), "n", "words"))
+
+
+def _shared_templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """(line, template) of the lines that may share a recurring template with other lines."""
+    # Neither a node nor a constant token of a recurring template is in fewer documents than the template.
+    nodes = (lines.groupBy("node").agg(F.count(F.lit(1)).alias("held"), F.min("line").alias("low"), F.max("line").alias("high"))
+             .filter((F.col("held") >= min_documents) & (F.col("low") < F.col("high"))).select("node"))
+    variants = (lines.filter((F.col("n") * (1 - AGREEMENT) >= 1) & (F.col("n") <= FIELD_TOKENS)).join(nodes, "node")
+                .groupBy("line", "node", "n").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("w")))
+    tokens = materialize(variants.select("line", "node", "n", "w", F.posexplode(F.split("words", " ")).alias("at", "token"))
+                         .select("line", "n", "w", F.xxhash64("node", "at", "token").alias("token")))
+    frequent = tokens.groupBy("token").agg((-F.sum("w")).alias("rank")).filter(F.col("rank") <= -min_documents)
+    constants = F.ceil(F.col("n") * AGREEMENT).cast("int")
+    return (tokens.join(frequent, "token").groupBy("line", "n").agg(F.sort_array(F.collect_list(F.struct("rank", "token"))).alias("tokens"))
+            .filter(F.size("tokens") >= constants)
+            .select("line", F.xxhash64(F.slice("tokens", 1, constants)).alias("template")))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -92,7 +89,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "d
     ``doc`` is ``xxhash64(id, text)``, so rows that share an id don't mix.
     """
     lines = materialize(_lines(docs, id_column, text_column))
-    placed = materialize(lines.select("doc", "line").join(_shared_templates(lines), "line", "left")
+    placed = materialize(lines.select("doc", "line").join(_shared_templates(lines, min_documents), "line", "left")
                          .select("doc", "line", F.coalesce("template", "line").alias("template")))
     frequent = placed.groupBy("template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents).select("template")
     held = materialize(placed.join(frequent, "template").join(_copies(docs, id_column, text_column), "doc", "left"))
