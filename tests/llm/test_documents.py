@@ -142,6 +142,12 @@ def test_templates_that_share_their_first_words(spark):
     assert dropped_lines(spark, texts) == [1] * 24
 
 
+def test_lines_of_every_length_recur(spark):
+    long = " ".join(words(40, 8))
+    texts = ["\n".join(["Home", *sentences(4, 700 + i), "}", "", "Read more", f"{long} {name} {long}"]) for i, name in enumerate(words(8, 9))]
+    assert dropped_lines(spark, texts) == [3] * 8
+
+
 def test_licenses(spark):
     notices = dict(license_scan.NOTICES)
     filler = " ".join(words(300, 3))

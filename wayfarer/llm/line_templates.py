@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from wayfarer.session import materialize
 
-#: Lines with fewer tokens are never boilerplate, lines with more than FIELD_TOKENS have no variable words.
-MIN_TOKENS, FIELD_TOKENS = 3, 24
 #: Share of a line's tokens that must agree with its template.
 AGREEMENT = 0.75
 #: Near copies share more than this part of their sentences; SENTENCES of a document, those of lowest hash, are compared.
@@ -63,7 +61,8 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
              .select("doc", F.explode("lines").alias("line"))
              .select("doc", F.trim("line").alias("words")))
     count = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
-    return (lines.withColumn("n", count).filter(F.col("n") >= MIN_TOKENS)
+    # Empty lines and lone brackets or rules are layout.
+    return (lines.withColumn("n", count).filter((F.col("n") > 2) | F.col("words").rlike("[\\p{L}\\p{N}]"))
             .select("doc", F.xxhash64("words").alias("line"), F.xxhash64("n", F.substring_index("words", " ", 2)).alias("node"), "n", "words"))
 
 
@@ -72,7 +71,7 @@ def _shared_templates(lines: DataFrame, min_documents: int) -> DataFrame:
     # Neither a node nor a constant token of a recurring template is in fewer documents than the template.
     nodes = (lines.groupBy("node").agg(F.count(F.lit(1)).alias("held"), F.min("line").alias("low"), F.max("line").alias("high"))
              .filter((F.col("held") >= min_documents) & (F.col("low") < F.col("high"))).select("node"))
-    variants = (lines.filter((F.col("n") * (1 - AGREEMENT) >= 1) & (F.col("n") <= FIELD_TOKENS)).join(nodes, "node")
+    variants = (lines.filter(F.col("n") * (1 - AGREEMENT) >= 1).join(nodes, "node")
                 .groupBy("line", "node", "n").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("w")))
     tokens = materialize(variants.select("line", "node", "n", "w", F.posexplode(F.split("words", " ")).alias("at", "token"))
                          .select("line", "n", "w", F.xxhash64("node", "at", "token").alias("token")))
