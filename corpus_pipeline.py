@@ -7,6 +7,7 @@ the shared folder that ``spark.checkpoint.dir`` names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.llm.decontamination import without_benchmark
 from wayfarer.llm.harmonic_packing import pack_documents
@@ -19,8 +20,11 @@ from wayfarer.session import materialize
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in a language; those without text or letters go. Rows of one id are judged together."""
-    found = identify_languages(docs, train_language_model(docs))
-    rejected = found.filter(found["lang_pred"] == UNDETERMINED).select("doc_id")
+    model = train_language_model(docs)
+    if model.languages:
+        rejected = identify_languages(docs, model).filter(F.col("lang_pred") == UNDETERMINED).select("doc_id")
+    else:  # without labels every language is unknown
+        rejected = docs.filter(~F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from wayfarer.llm import decontamination, harmonic_packing, hilbert_shards, jaccard_join, language_id, license_scan, line_templates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, dropped_lines string"
@@ -187,6 +188,11 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(test, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = table(spark, [None, "", "12 !?", "some words", "\u4f60\u597d"], lang=None)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [3, 4]
+
+
 def test_every_operator_takes_an_empty_table(spark):
     docs = table(spark, ["x"]).limit(0)
     assert jaccard_join.jaccard_groups(docs).count() == 0
