@@ -157,6 +157,12 @@ def test_licenses(spark):
     assert got == {(4, "MIT"), (5, "CC-BY-NC-4.0"), (5, "LicenseRef-all-rights-reserved"), (6, "GPL-2.0-only")}
 
 
+def test_adjacent_licenses(spark):
+    texts = ["Released under the MIT License. Licensed under the Apache License, Version 2.0"]
+    rows = license_scan.scan_licenses(table(spark, texts), license_scan.license_notices(spark)).collect()
+    assert sorted(r.license_id for r in rows) == ["Apache-2.0", "MIT"]
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [words(40, s) for s in range(100, 110)]
     edited = list(items[3])

@@ -1,10 +1,8 @@
-"""Licence notices in documents: MinHash bands over overlapping windows propose, containment verifies.
+"""Licence notices in documents, found by the pairs of adjacent words that they share.
 
-Notices are cut into pairs of adjacent words. Pairs that no notice holds can't make a window similar to
-one, so they are left out before windows are formed. A notice of up to n words lies whole in one of the
-windows of 2n words that start every n words. With ``BANDS`` bands of one minimum each, a window whose
-pairs overlap the notice's by J (Jaccard) is proposed with probability 1 - (1 - J)^BANDS: over 99 % for
-J of 0.25 or more.
+A pair at word a of a document and word p of a notice says that the notice starts near word a - p. The pairs
+of one copy of a notice agree on the start, but for words that were added or left out, so they lie together
+in a window of starts. Windows are as wide as the notice is long: two notices in a row never share one.
 """
 
 from __future__ import annotations
@@ -13,29 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.license_texts import NOTICES
 from wayfarer.llm.small_tables import small_table
 
-BANDS = 16
-
-#: Common licence notices by SPDX identifier; "LicenseRef-..." where SPDX has none.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC0-1.0", "Released into the public domain under CC0 1.0"),
-    ("LicenseRef-all-rights-reserved", "All rights reserved"),
-]
-
 
 def license_notices(spark: SparkSession) -> DataFrame:
-    """(license_id, text) of the built-in notices."""
+    """(license_id, text) of the built-in notices; a licence may have several."""
     return small_table(spark, NOTICES, license_id=pa.string(), text=pa.string())
 
 
@@ -48,40 +29,29 @@ def _pairs(table: DataFrame, text: str, *keep: Column) -> DataFrame:
             .select(*names, "at", F.xxhash64("pair.a", "pair.b").alias("pair")))
 
 
-def _minima(pair: str) -> list[Column]:
-    return [F.min(F.xxhash64(pair, F.lit(band))) for band in range(BANDS)]
-
-
-def _bands(minima: Column) -> Column:
-    return F.posexplode(minima).alias("band", "low")
-
-
 def scan_licenses(docs: DataFrame, notices: DataFrame, min_containment: float = 0.8, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """(id, license_id, containment, first_word): the notices that each document holds.
 
-    ``containment`` is the largest share of the notice's word pairs found in one window, at least
-    ``min_containment``; ``first_word`` is the position of the first of them. Of several notices that begin
-    at the same word, the best match counts. Notices of fewer than two
-    words, null and empty texts match nothing. Rows with the same id count as one document. Other columns are not read.
+    ``containment`` is the share of the notice's word pairs found in one place, at least ``min_containment``;
+    ``first_word`` is the position of the first of them. Where notices match the same words, the one that matches
+    the most counts. Notices of fewer than two words, null and empty texts match nothing. Rows with the same id
+    count as one document. Other columns are not read.
     """
-    notice = (_pairs(notices, "text", F.col("license_id")).groupBy("license_id")
-              # Notices share windows with others of about their length.
-              .agg(F.collect_set("pair").alias("pairs"), F.pow(2.0, F.ceil(F.log2(F.count(F.lit(1)) + 1))).cast("int").alias("step")))
-    known = notice.select("step", F.explode("pairs").alias("pair"))
-    signed = (notice.select("license_id", "step", "pairs", F.explode("pairs").alias("pair")).groupBy("license_id", "step", "pairs")
-              .agg(F.array(*_minima("pair")).alias("minima")).select("license_id", "step", "pairs", _bands(F.col("minima"))))
-    hits = _pairs(docs, text_column, F.col(id_column).alias("id")).join(known.distinct(), "pair")
-    start = F.floor(F.col("at") / F.col("step"))
-    windows = (hits.select("id", "step", "at", "pair", F.explode(F.array(start - 1, start)).alias("window"))
-               .groupBy("id", "step", "window")
-               .agg(F.collect_set("pair").alias("held"), F.min(F.struct("at", "pair")).alias("first"), F.array(*_minima("pair")).alias("minima")))
-    proposed = (windows.select("id", "window", "held", F.col("first.at").alias("first_word"), "step", _bands(F.col("minima")))
-                .join(signed, ["step", "band", "low"]))
-    share = F.size(F.array_intersect("held", "pairs")) / F.size("pairs")
-    # Notices that differ in a word or two are found at the same place: the one that fits best counts.
-    best = F.max_by("license_id", F.struct("containment", F.size("pairs"), "license_id"))
-    return (proposed.withColumn("containment", share).filter(F.col("containment") >= min_containment)
-            .groupBy("id", "first_word").agg(best.alias("license_id"), F.max("containment").alias("containment"))
-            .groupBy("id", "license_id").agg(F.max("containment").alias("containment"), F.min("first_word").cast("long").alias("first_word"))
+    notice = _pairs(notices, "text", F.col("license_id"), F.xxhash64("license_id", "text").alias("notice")).withColumnRenamed("at", "place")
+    sizes = notice.groupBy("notice").agg(F.count_distinct("pair").alias("size"))
+    known = notice.join(sizes, "notice").withColumn("step", F.ceil(F.col("size") / 2))
+    hits = _pairs(docs, text_column, F.col(id_column).alias("id")).join(F.broadcast(known), "pair")
+    start = F.floor((F.col("at") - F.col("place")) / F.col("step"))
+    found = (hits.select("id", "license_id", "notice", "size", "at", "pair", F.explode(F.array(start - 1, start)).alias("window"))
+             .groupBy("id", "license_id", "notice", "size", "window").agg(F.collect_set("pair").alias("pairs"), F.collect_set("at").alias("places"))
+             .withColumn("containment", F.size("pairs") / F.col("size")).filter(F.col("containment") >= min_containment))
+    # Every word goes to the notice that matches the most words there; one that loses most of its words is part of another.
+    match = F.struct(F.size("pairs").alias("matched"), "containment", "license_id", "notice", "window", F.size("places").alias("words"),
+                     F.array_min("places").alias("first_word"))
+    return (found.select("id", match.alias("match"), F.explode("places").alias("at"))
+            .groupBy("id", "at").agg(F.max("match").alias("match"))
+            .groupBy("id", "match").agg(F.count(F.lit(1)).alias("won")).filter(F.col("won") * 2 > F.col("match.words"))
+            .groupBy("id", F.col("match.license_id").alias("license_id"))
+            .agg(F.max("match.containment").alias("containment"), F.min("match.first_word").cast("long").alias("first_word"))
             .withColumnRenamed("id", id_column))
