@@ -163,6 +163,19 @@ def test_adjacent_licenses(spark):
     assert sorted(r.license_id for r in rows) == ["Apache-2.0", "MIT"]
 
 
+def test_adjacent_and_full_licenses(spark):
+    texts = {
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0": {"MIT", "Apache-2.0"},
+        "Licensed under the GNU General Public License, version 2. This work is licensed under the GNU General Public License, version 3": {"GPL-2.0-only", "GPL-3.0-only"},
+        "Licensed under the MIT License": {"MIT"},
+        **{f"{' '.join(words(30, 5))} {text} {' '.join(words(30, 6))}": {name} for name, text in license_scan.NOTICES},
+    }
+    got = {i: set() for i in range(len(texts))}
+    for r in license_scan.scan_licenses(table(spark, list(texts)), license_scan.license_notices(spark)).collect():
+        got[r.doc_id].add(r.license_id)
+    assert list(got.values()) == list(texts.values())
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [words(40, s) for s in range(100, 110)]
     edited = list(items[3])
