@@ -10,64 +10,19 @@ a partition form short sequences whose lengths are powers of two, which need no
 
 from __future__ import annotations
 
-import re
 from array import array
-from base64 import b64decode
 from collections import defaultdict
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.tokens import ID_BYTES, encoder
 from wayfarer.llm.words import slices
 
 #: Share of its part of a sequence that a piece may leave empty before it is cut.
 SLACK = 1 / 32
-#: How byte-level BPE splits a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose token ids a task remembers.
-REMEMBERED = 400_000
-_ID_BYTES = 4
-
-
-class _Encoder:
-    """Token ids of texts as little-endian 32-bit integers, remembering the ids of words.
-
-    Byte-level BPE never merges across the start of a word with its leading space, so texts are
-    encoded word by word. Texts with white space that this rule doesn't split alike are encoded whole,
-    as are those that spell out a special token.
-    """
-
-    def __init__(self, path: str, ranks_path: str):
-        from tiktoken import Encoding
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._irregular = re.compile("|".join([r"\s \s|\s \Z", *special])).search
-        with open(ranks_path, "rb") as lines:
-            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._word_ids = Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
-        for word in words.difference(known):
-            known[word] = array("I", self._word_ids(space + word)).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.later) > REMEMBERED:
-            self.first, self.later = {}, {}
-        split = [None if self._irregular(t) else t.split(" ") for t in texts]
-        self._learn(self.first, {w[0] for w in split if w}, "")
-        self._learn(self.later, set().union(*(w[1:] for w in split if w)), " ")
-        later = self.later.__getitem__
-        return [b"".join((self.first[w[0]], *map(later, w[1:]))) if w else self._whole(t) for t, w in zip(texts, split)]
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -98,24 +53,24 @@ class _Bins:
     def _close(self, pieces: list[tuple]) -> None:
         offset = 0
         for doc, start, total, ids in pieces:
-            length = len(ids) // _ID_BYTES
+            length = len(ids) // ID_BYTES
             self.rows.append((doc, start, length, total, self.next_id, offset, ids))
             offset += length
         self.next_id += 1
 
     def finish(self) -> None:
         """Join what is left and cut it into full sequences and a tail of powers of two."""
-        left = sum(len(p[3]) for pieces in self.waiting.values() for p in pieces) // _ID_BYTES
+        left = sum(len(p[3]) for pieces in self.waiting.values() for p in pieces) // ID_BYTES
         size, room, filled = 0, 0, []
         for doc, start, total, ids in (p for k in sorted(self.waiting) for p in self.waiting[k]):
             while ids:
                 if not room:
                     size = room = min(self.capacity, 1 << (left.bit_length() - 1))
                     left -= size
-                taken, ids = ids[:room * _ID_BYTES], ids[room * _ID_BYTES:]
+                taken, ids = ids[:room * ID_BYTES], ids[room * ID_BYTES:]
                 filled.append((doc, start, total, taken))
-                start += len(taken) // _ID_BYTES
-                room -= len(taken) // _ID_BYTES
+                start += len(taken) // ID_BYTES
+                room -= len(taken) // ID_BYTES
                 if not room:
                     self._close(filled)
                     filled = []
@@ -125,12 +80,6 @@ class _Bins:
 _FIELDS = ["start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str, ranks_path: str) -> _Encoder:
-    """One encoder per Python worker: tasks that follow each other know the same words."""
-    return _Encoder(path, ranks_path)
-
-
 def _pack(path: str, ranks_path: str, capacity: int, end_id: int, id_type: pa.DataType):
     end = array("I", [end_id]).tobytes()
     schema = pa.schema([("id", id_type), *((f, pa.int64()) for f in _FIELDS[:-1]), (_FIELDS[-1], pa.binary())])
@@ -141,13 +90,13 @@ def _pack(path: str, ranks_path: str, capacity: int, end_id: int, id_type: pa.Da
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def run(batches):
-        encoder, bins = _encoder(path, ranks_path), _Bins(capacity, TaskContext.get().partitionId() << 36)
+        tokens, bins = encoder(path, ranks_path), _Bins(capacity, TaskContext.get().partitionId() << 36)
         for batch in slices(batches, 256):
-            ids = [x + end for x in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
-            for doc, tokens in zip(batch.column(0).to_pylist(), ids):
-                total, start = len(tokens) // _ID_BYTES, 0
+            ids = [x + end for x in tokens.encode([t or "" for t in batch.column(1).to_pylist()])]
+            for doc, found in zip(batch.column(0).to_pylist(), ids):
+                total, start = len(found) // ID_BYTES, 0
                 for length, k in cut_lengths(total, capacity):
-                    bins.add(k, (doc, start, total, tokens[start * _ID_BYTES:(start + length) * _ID_BYTES]))
+                    bins.add(k, (doc, start, total, found[start * ID_BYTES:(start + length) * ID_BYTES]))
                     start += length
             yield out(bins)
         bins.finish()

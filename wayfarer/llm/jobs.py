@@ -7,15 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.bisector_clusters import bisector_clusters
 from wayfarer.llm.decontamination import benchmark_overlaps
 from wayfarer.llm.embedding_links import embedding_links
 from wayfarer.llm.harmonic_packing import pack_documents
 from wayfarer.llm.hilbert_shards import hilbert_shards
 from wayfarer.llm.jaccard_join import jaccard_groups
+from wayfarer.llm.keyed_tokens import read_documents, write_token_files
 from wayfarer.llm.language_id import identify_languages, train_language_model
 from wayfarer.llm.license_scan import license_notices, scan_licenses
 from wayfarer.llm.line_templates import drop_recurring_lines
+from wayfarer.llm.token_alignment import align_tokens, with_corpus_counts
 from wayfarer.llm.url_rules import Rule, judge_urls
+from wayfarer.session import scratch_dir
 
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
@@ -80,3 +84,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with passages copied or paraphrased from the benchmark."""
     return benchmark_overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in 40 clusters, with the exact spread of each cluster and a checksum of its centroid."""
+    found = bisector_clusters(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def keyed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as binary files and read each one back by its id, with a checksum."""
+    docs, folder = table(spark, data_dir, "documents"), scratch_dir(spark, "token-files")
+    write_token_files(docs, folder, *tokenizer_files())
+    return read_documents(docs, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, and how usual its token pairs are in the corpus."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(table(spark, data_dir, "documents"), *tokenizer_files(), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_corpus_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
