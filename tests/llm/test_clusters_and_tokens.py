@@ -85,7 +85,7 @@ def test_token_files_round_trip(spark, tmp_path):
         assert ids in plain[r.doc_id] and (r.start, r.n_tokens) == (start, len(ids))
         start += len(ids)
     payload = b"".join(p.read_bytes() for p in sorted((tmp_path / "tokens").glob("*.ids")))
-    assert payload == b"".join(bytes(r.token_ids) for r in found)
+    assert payload == b"".join(np.frombuffer(r.token_ids, "<u4").astype("<u2").tobytes() for r in found)
     write_token_files(docs.limit(0), folder + "-empty", *tokenizer_files())
     assert read_documents(docs, folder + "-empty").collect() == []
 

@@ -97,10 +97,11 @@ class Index:
 
 
 def _write(folder: str, path: str, ranks_path: str, end_id: int):
-    """Write one payload file and its index; return the range of ids in it and its number of tokens."""
+    """Write one payload file and its index; return the range of document ids in it, its number of tokens and their width."""
     def run(batches):
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         tokens, end = encoder(path, ranks_path), np.array([end_id], np.uint32).tobytes()
+        width = 2 if max(tokens.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         ids, lengths, payload = [], [], None
         for batch in slices(batches, 256):
             if payload is None:
@@ -108,7 +109,7 @@ def _write(folder: str, path: str, ranks_path: str, end_id: int):
                 store.create_dir(root)
                 payload = store.open_output_stream(f"{root}/{name}.ids")
             found = [x + end for x in tokens.encode([t or "" for t in batch.column(1).to_pylist()])]
-            payload.write(b"".join(found))
+            payload.write(_converted(b"".join(found), ID_BYTES, width))
             ids.append(batch.column(0).to_numpy())
             lengths.append(np.array([len(x) // ID_BYTES for x in found]))
         if payload is not None:
@@ -116,30 +117,37 @@ def _write(folder: str, path: str, ranks_path: str, end_id: int):
             ids, lengths = np.concatenate(ids), np.concatenate(lengths)
             with store.open_output_stream(f"{root}/{name}.index") as out:
                 out.write(Index.build(ids, lengths).to_bytes())
-            yield pa.RecordBatch.from_pylist([{"file": name, "low": int(ids[0]), "high": int(ids[-1]), "tokens": int(lengths.sum())}])
+            yield pa.RecordBatch.from_pylist([{"file": name, "low": int(ids[0]), "high": int(ids[-1]), "tokens": int(lengths.sum()), "width": width}])
     return run
 
 
+def _converted(ids: bytes, width: int, new_width: int) -> bytes:
+    """Little-endian unsigned integers in another number of bytes each."""
+    return np.frombuffer(ids, f"<u{width}").astype(f"<u{new_width}").tobytes()
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, ranks_file: str, end_id: int = 0,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write the token ids of whole texts, each followed by ``end_id``, into the new folder ``folder``.
 
     ``folder`` is a path or URI that all executors reach. Its payload files (``*.ids``) hold little-endian
-    unsigned 32-bit integers without any header and, in the order of their names, all documents by
-    ascending id. A null or empty text is ``end_id`` alone. Rows that share an id stay apart, ordered by their texts' hashes; rows
-    without an id have no key and are left out. An empty table gives a folder without payload.
+    unsigned integers without any header, of 16 bits if the vocabulary allows and of 32 bits otherwise. In
+    the order of their names, they hold all documents by ascending id. A null or empty text is ``end_id``
+    alone. Rows that share an id stay apart, ordered by their texts' hashes; rows without an id have no key
+    and are left out. An empty table gives a folder without payload.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).filter("id is not null")
     # The hash lets the rows of a frequent id spread over several partitions.
     order = [F.col("id"), F.xxhash64("text")]
     rows = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _write(_uri(spark, folder), tokenizer_file, ranks_file, end_id), "file string, low long, high long, tokens long").collect()
+        _write(_uri(spark, folder), tokenizer_file, ranks_file, end_id), "file string, low long, high long, tokens long, width long").collect()
     start, files = 0, []
     for row in sorted(rows):  # one row per partition
         files.append((*row, start))
         start += row.tokens
-    small_table(spark, files, file=pa.string(), low=pa.int64(), high=pa.int64(), tokens=pa.int64(), start=pa.int64()).coalesce(1).write.parquet(f"{folder}/files")
+    small_table(spark, files, file=pa.string(), low=pa.int64(), high=pa.int64(), tokens=pa.int64(), width=pa.int64(),
+                start=pa.int64()).coalesce(1).write.parquet(f"{folder}/files")
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
@@ -165,9 +173,10 @@ def _read(folder: str, files: list[tuple]):
                     payload = store.open_input_file(f"{name}.ids")
                 wanted = ids[(begin <= number) & (number < end)]
                 place, doc = index.find(wanted)
+                width = files[number].width
                 for at in range(0, len(doc), 256):
                     start, stop = index.offsets[doc[at:at + 256]], index.offsets[doc[at:at + 256] + 1]
-                    found = [payload.read_at(int(b - a) * ID_BYTES, int(a) * ID_BYTES) for a, b in zip(start, stop)]
+                    found = [_converted(payload.read_at(int(b - a) * width, int(a) * width), width, ID_BYTES) for a, b in zip(start, stop)]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(wanted[place[at:at + 256]]), pa.array(start + files[number].start), pa.array(stop - start),
                         pa.array(found, pa.binary())], ["id", "start", "n_tokens", "token_ids"])
@@ -177,7 +186,8 @@ def _read(folder: str, files: list[tuple]):
 def read_documents(keys: DataFrame, folder: str, id_column: str = "doc_id") -> DataFrame:
     """(id, start, n_tokens, token_ids) of the documents that have one of the ids in ``keys``.
 
-    ``start`` counts the ids of all documents before it in ``folder``, which :func:`write_token_files` wrote.
+    ``start`` counts the ids of all documents before it in ``folder``, which :func:`write_token_files` wrote;
+    ``token_ids`` are little-endian unsigned 32-bit integers.
     Repeated ids in ``keys`` count once; an id gives a row for each document written with it, and none if
     there is no such document. Each id costs one look into an index and one read of a payload file. Ids are
     sorted first, so that a task opens few files.
