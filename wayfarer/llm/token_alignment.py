@@ -7,6 +7,7 @@ single words, so few different pairs of token-id tuples occur; each is aligned o
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from functools import lru_cache
 
@@ -19,8 +20,8 @@ from wayfarer.llm.tokens import ID_BYTES, encoder
 from wayfarer.llm.words import slices
 from wayfarer.session import materialize
 
-#: Token ids in windows that a task remembers before it starts anew.
-REMEMBERED = 8_000_000
+#: Windows that a task remembers before it starts anew.
+REMEMBERED = 300_000
 #: Most id pairs whose counts are sent to all tasks; the counts of rarer pairs are joined by a shuffle.
 FREQUENT = 100_000
 
@@ -32,7 +33,8 @@ class _Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.sizes = [len(t) for t in tokens]
+        self.lengths = np.array(self.sizes, np.int64)
         self.spaced = np.array([t[:1] == b" " for t in tokens])
 
     def text(self, ids: np.ndarray) -> bytes:
@@ -54,8 +56,10 @@ class _Aligner:
 
     def _forget(self) -> None:
         self.numbers: dict[tuple[bytes, bytes], int] = {}
-        self.windows: list[tuple] = []
-        self.size = 0
+        self.texts: list[str] = []
+        # By window number: groups, links, and where its id pairs end in the two last arrays.
+        self.groups, self.links, self.ends = array("q"), array("q"), array("q", [0])
+        self.pairs, self.times = array("q"), array("q")
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Token ids under both tokenizers; none where either doesn't keep the text's bytes."""
@@ -69,44 +73,56 @@ class _Aligner:
 
     def number(self, window: tuple[bytes, bytes]) -> int:
         """Align a window of token ids: cut it wherever tokens of both sides end, and link all within a group."""
-        a, b = (np.frombuffer(x, np.uint32) for x in window)
-        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        a, b = np.split(a, np.searchsorted(ends_a, cuts)[:-1] + 1), np.split(b, np.searchsorted(ends_b, cuts)[:-1] + 1)
-        text = ";".join(f"{','.join(map(str, x.tolist()))}|{','.join(map(str, y.tolist()))}" for x, y in zip(a, b))
-        links: Counter = Counter()
-        for x, y in zip(a, b):
-            right = Counter(y.tolist()).items()
-            for i, n in Counter(x.tolist()).items():
-                for j, m in right:
-                    links[i << 32 | j] += n * m
-        self.size += len(window[0]) + len(window[1])
-        self.windows.append((text, len(cuts), sum(links.values()), np.fromiter(links, np.int64), np.fromiter(links.values(), np.int64)))
-        self.numbers[window] = len(self.windows) - 1
-        return len(self.windows) - 1
+        a, b = (memoryview(x).cast("I").tolist() for x in window)
+        size_a, size_b, width = self.a.sizes, self.b.sizes, len(self.b.tokens)
+        groups, links, i, j = [], {}, 0, 0
+        while i < len(a):
+            k, m, ahead = i + 1, j + 1, size_a[a[i]] - size_b[b[j]]
+            while ahead:
+                if ahead < 0:
+                    ahead += size_a[a[k]]
+                    k += 1
+                else:
+                    ahead -= size_b[b[m]]
+                    m += 1
+            left, right = a[i:k], b[j:m]
+            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            for x, n in Counter(left).items() if k > i + 1 else ((left[0], 1),):
+                for y, o in Counter(right).items() if m > j + 1 else ((right[0], 1),):
+                    links[x * width + y] = links.get(x * width + y, 0) + n * o
+            i, j = k, m
+        self.texts.append(";".join(groups))
+        self.groups.append(len(groups))
+        self.links.append(sum(links.values()))
+        self.pairs.extend(links)
+        self.times.extend(links.values())
+        self.ends.append(len(self.pairs))
+        self.numbers[window] = number = len(self.numbers)
+        return number
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """For each text: numbers of tokens, groups and links, the groups, and how often each id pair is linked."""
-        if self.size > REMEMBERED * ID_BYTES:
+        if len(self.numbers) > REMEMBERED or len(self.pairs) > 20 * REMEMBERED:
             self._forget()
         per_text = self.encode(texts)
         (a, starts_a), (b, starts_b) = (self._joined(x, side) for x, side in zip(per_text, (self.a, self.b)))
         anchors = np.intersect1d(starts_a[self.a.spaced[a]], starts_b[self.b.spaced[b]], assume_unique=True)
         cut_a, cut_b = ((np.append(np.searchsorted(s, anchors), len(s)) * ID_BYTES).tolist() for s in (starts_a, starts_b))
         ids_a, ids_b = a.tobytes(), b.tobytes()
-        keys = [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]
         known = self.numbers
-        numbers = [known[k] if k in known else self.number(k) for k in keys]
+        numbers = [known[w] if w in known else self.number(w)
+                   for w in [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]]
 
         lengths = np.array([self.a.lengths[x].sum() for x in per_text[0]], np.int64)
-        begins = np.cumsum(lengths) - lengths
         # A text without tokens begins where the next one does; the window belongs to the last of them.
-        owner = np.searchsorted(begins, anchors, "right") - 1
+        owner = np.searchsorted(np.cumsum(lengths) - lengths, anchors, "right") - 1
         at = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
-        groups = [";".join([self.windows[w][0] for w in numbers[i:j]]) for i, j in zip(at, at[1:])]
-        sums = [np.bincount(owner, [self.windows[w][k] for w in numbers], len(texts)).astype(np.int64) for k in (1, 2)]
-        return [pa.array([len(x) for x in per_text[0]], pa.int64()), pa.array([len(x) for x in per_text[1]], pa.int64()),
-                pa.array(sums[0]), pa.array(sums[1]), pa.array(groups, pa.string()), self._links(owner, np.array(numbers, np.int64), len(texts))]
+        groups = [";".join(map(self.texts.__getitem__, numbers[i:j])) for i, j in zip(at, at[1:])]
+        windows = np.array(numbers, np.int64)
+        totals = [np.bincount(owner, np.frombuffer(x, np.int64)[windows] if len(x) else None, len(texts)).astype(np.int64)
+                  for x in (self.groups, self.links)]
+        return [*(pa.array([len(x) for x in ids], pa.int64()) for ids in per_text), *map(pa.array, totals),
+                pa.array(groups, pa.string()), self._links(owner, windows, len(texts))]
 
     @staticmethod
     def _joined(ids: list[np.ndarray], side: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -115,22 +131,23 @@ class _Aligner:
         lengths = side.lengths[ids]
         return ids, np.cumsum(lengths) - lengths
 
-    def _links(self, owner: np.ndarray, numbers: np.ndarray, texts: int) -> pa.Array:
+    def _links(self, owner: np.ndarray, windows: np.ndarray, texts: int) -> pa.Array:
         """For each text, (a, b, times) of its different id pairs."""
-        if not len(numbers):
-            return pa.array([[]] * texts, _LINKS)
-        found, repeats = np.unique(owner * len(self.windows) + numbers, return_counts=True)
-        owner, windows = found // len(self.windows), [self.windows[w] for w in (found % len(self.windows)).tolist()]
-        sizes = [len(w[3]) for w in windows]
-        pairs, owner = np.concatenate([w[3] for w in windows]), np.repeat(owner, sizes)
-        times = np.concatenate([w[4] for w in windows]) * np.repeat(repeats, sizes)
-        order = np.lexsort((pairs, owner))
-        pairs, owner, times = pairs[order], owner[order], times[order]
-        first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])))
-        pairs, owner, times = pairs[first], owner[first], np.add.reduceat(times, first)
-        values = pa.StructArray.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array(pairs.astype(np.int32)), pa.array(times)],
-                                            fields=list(_LINKS.value_type))
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32)), values).cast(_LINKS)
+        ends = np.frombuffer(self.ends, np.int64)
+        sizes = ends[windows + 1] - ends[windows]
+        place = np.arange(sizes.sum()) + np.repeat(ends[windows + 1] - np.cumsum(sizes), sizes)
+        span = len(self.a.tokens) * len(self.b.tokens)
+        keys = np.repeat(owner, sizes) * span
+        if len(place):
+            keys += np.frombuffer(self.pairs, np.int64)[place]
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(keys[:1] >= 0, keys[1:] != keys[:-1]))
+        times = np.add.reduceat(np.frombuffer(self.times, np.int64)[place[order]], first) if len(first) else keys
+        keys = keys[first]
+        a, b = np.divmod(keys % span, len(self.b.tokens))
+        values = pa.StructArray.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(times)], fields=list(_LINKS.value_type))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(keys, np.arange(texts + 1) * span).astype(np.int32)), values).cast(_LINKS)
 
 
 _LINKS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())]))
@@ -175,8 +192,13 @@ def with_corpus_counts(aligned: DataFrame) -> DataFrame:
     included. Both are 0 without links. Pairs that hold more than a hundred-thousandth of all entries are
     at most that many, so their counts go to every task; the others are too rare to overload one.
     """
-    stored = materialize(aligned.withColumn("__row", F.monotonically_increasing_id()))
-    links = stored.select("__row", F.inline("links"))
+    kept = [c for c in aligned.columns if c != "links"]
+    # One stored row per link, so that a long text's links never meet in memory; the first has the text's own columns.
+    first = F.coalesce("at", F.lit(0)) == 0
+    stored = materialize(aligned.withColumn("__row", F.monotonically_increasing_id())
+                         .select("__row", *kept, F.posexplode_outer("links").alias("at", "link"))
+                         .select("__row", first.alias("first"), "link", *[F.when(first, F.col(c)).alias(c) for c in kept]))
+    links = stored.filter("link is not null").select("__row", "link.*")
     rows = F.count(F.lit(1)).alias("rows")
     counts = materialize(links.groupBy("a", "b").agg(rows).withColumn("best", F.col("rows") == F.max("rows").over(Window.partitionBy("a"))))
     entries = counts.agg(F.sum("rows")).first()[0] or 0
@@ -185,6 +207,5 @@ def with_corpus_counts(aligned: DataFrame) -> DataFrame:
     counted = links.join(frequent, ["a", "b"]).unionByName(rare)
     totals = counted.groupBy("__row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
                                           F.sum(F.col("times") * F.col("rows")).alias("count_sum"))
-    kept = [c for c in aligned.columns if c != "links"]
-    return stored.select("__row", *kept).join(totals, "__row", "left").select(
+    return stored.filter("first").select("__row", *kept).join(totals, "__row", "left").select(
         *kept, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
