@@ -8,9 +8,14 @@ table. The operators they call take DataFrames, so the same logic runs on any so
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayfarer.operators import approx, cohort, features, personas, profiling, reports, subsets
+from wayfarer.clustering.projection import ProjectionModel, fit_projection
+from wayfarer.functions.time import ntz_literal
+from wayfarer.operators import approx, cohort, distance, features, persona_changes, personas, profiling, reports, retention, subsets, trips
 from wayfarer.plans import segmentation as seg
 from wayfarer.plans import eda, validation
 from wayfarer.session import materialize, scratch_dir
@@ -21,10 +26,20 @@ from wayfarer.streaming import tables as stream_tables
 from wayfarer.sources.tables import read_sources, read_table
 
 
+#: Start of the latest month: jobs that compare two refreshes take the earlier one just before it.
+LATEST_MONTH = dt.datetime(2023, 7, 1)
+
+
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.base_table_from(read_sources(spark, data_dir))
 
 
+def _base_before(spark: SparkSession, data_dir: str, moment: dt.datetime) -> DataFrame:
+    """The base table as a refresh at ``moment`` would have built it."""
+    tables = read_sources(spark, data_dir)
+    return cohort.base_table_from(tables | {"sessions": tables["sessions"].filter(F.col("session_start") < ntz_literal(moment))})
+
+
 # Extract and subsets
 
 def cohort_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +114,50 @@ def cluster_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return personas.cluster_category_profile(features.features_value(base), personas.persona_assignment(base))
 
 
+def persona_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose persona changed in the latest month."""
+    earlier = personas.persona_assignment(_base_before(spark, data_dir, LATEST_MONTH))
+    return persona_changes.persona_transitions(earlier, personas.persona_assignment(_base(spark, data_dir)))
+
+
+def perk_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did offering perks raise bookings in the latest month? Users with odd ids got the offer."""
+    assigned = personas.persona_assignment(_base_before(spark, data_dir, LATEST_MONTH))
+    converted = persona_changes.bookers(read_table(spark, data_dir, "sessions"), LATEST_MONTH)
+    return persona_changes.perk_effect(assigned, converted, treated=F.col("user_id") % 2 != 0)
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred active users with the highest revenue."""
+    base = materialize(_base(spark, data_dir))
+    return persona_changes.top_customers(features.features_value(base), personas.persona_assignment(base))
+
+
+# Trips, travel and retention
+
+def trip_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger, one row per trip_id, and return the written rows."""
+    return materialize(trips.trip_ledger(*[read_table(spark, data_dir, t) for t in ("sessions", "flights", "hotels")]))
+
+
+def reconcile_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the problems of trips, and write the flights and hotels rows of those trips to quarantine tables."""
+    tables = {t: read_table(spark, data_dir, t) for t in ("sessions", "flights", "hotels")}
+    problems, folder = materialize(trips.trip_problems(**tables)), scratch_dir(spark, "trip-quarantine")
+    for name in ("flights", "hotels"):
+        trips.rows_of_trips(tables[name], problems).write.parquet(f"{folder}/{name}")
+    return problems
+
+
+def user_flight_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    positions = distance.airport_positions(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "flights"))
+    return distance.user_flight_distance(_base(spark, data_dir), materialize(positions))
+
+
+def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.retention_matrix(read_table(spark, data_dir, "sessions"))
+
+
 # Profiling
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +361,14 @@ def cluster_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.cluster_model_scoring(seg.activity_points(spark, data_dir), scratch_dir(spark, "scoring-model"))
 
 
+def projection_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a two-dimensional map on the users of the earlier refresh, save it, and place today's users on the saved one."""
+    earlier = materialize(features.features_activity(_base_before(spark, data_dir, LATEST_MONTH)))
+    path = scratch_dir(spark, "projection-model")
+    fit_projection(earlier).save(spark, path)
+    return ProjectionModel.load(spark, path).place(features.features_activity(_base(spark, data_dir)))
+
+
 # Data quality, CSV export and approximate summaries
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,8 @@ def present(df: DataFrame, names: list[str]) -> list[str]:
 
 
 def first_present(df: DataFrame, names: list[str]) -> str | None:
-    found = present(df, names)
-    return found[0] if found else None
+    """The first column of ``df``, in its own order, that has one of the names."""
+    return next((c for c in df.columns if c.lower() in names), None)
 
 
 # Optional inputs used when a session table carries them; the output gains the matching columns.
