@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+# Folders of the tables that the running job has stored so far, if they are to be removed at its end.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -66,9 +73,39 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_dir(spark, "stage")
     df.write.parquet(path)
+    if _stored.get() is not None:
+        _stored.get().append(path)
     return spark.read.parquet(path)
 
 
+def without_leftovers(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job store its result and then remove the tables that :func:`materialize` wrote on the way.
+
+    So a job takes no more disk space than its result once it returns, whatever it had to store before.
+    """
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        stored: list[str] = []
+        outer = _stored.set(stored)
+        try:
+            result = job(*args, **kwargs)
+            spark, path = result.sparkSession, scratch_dir(result.sparkSession, "result")
+            result.write.parquet(path)
+        finally:
+            _stored.reset(outer)
+        for folder in stored:
+            _remove(spark, folder)
+        if _stored.get() is not None:
+            _stored.get().append(path)
+        return spark.read.parquet(path)
+    return run
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
