@@ -6,9 +6,12 @@ import re
 import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from wayfarer.llm import decontamination, harmonic_packing, hilbert_shards, jaccard_join, language_id, license_scan, line_templates
+from wayfarer.llm.jobs import tokenizer_files
+from wayfarer.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, dropped_lines string"
 
@@ -36,7 +39,7 @@ def brute_groups(texts, size, percent):
     return [len(s) for s in sets], group
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 60), (1, 50)])
 def test_jaccard_groups_equal_all_pairs(spark, size, percent):
     texts = [None, "", " \n", "one", "One", "one two"]
     for seed in range(12):
@@ -136,6 +139,15 @@ def test_long_passages_do_not_make_documents_copies(spark):
         assert dropped_lines(spark, texts) == [1] * 7
 
 
+@pytest.mark.parametrize(("own", "own_words", "shared"), [(2, 2, 1), (1, 9, 4), (3, 8, 4)])
+def test_pages_of_mostly_boilerplate_lose_it(spark, own, own_words, shared):
+    navigation = [" ".join(words(5, 900 + i)) for i in range(shared)]
+    texts = ["\n".join([*navigation, *(" ".join(words(own_words, f"{page} {i}", "klmnopqrst")) for i in range(own))]) for page in range(40)]
+    rows = line_templates.drop_recurring_lines(table(spark, texts)).collect()
+    assert {r.dropped_lines for r in rows} == {shared}
+    assert all(r.text == "\n".join(texts[r.doc_id].split("\n")[shared:]) for r in rows)
+
+
 def test_templates_that_share_their_first_words(spark):
     names = words(24, 7)
     kinds = ["This page was written for {} by our own staff", "This page may be copied from {} without any fee", "This page is kept at the {} archive since spring"]
@@ -218,3 +230,32 @@ def test_every_operator_takes_an_empty_table(spark):
     assert line_templates.drop_recurring_lines(docs).count() == 0
     assert license_scan.scan_licenses(docs, license_scan.license_notices(spark)).count() == 0
     assert zlib.crc32(b"") == 0
+
+
+def test_language_stage_keeps_chosen_languages_and_labels_the_rest(spark):
+    texts = [" ".join(words(30, i, letters)) for i in range(60) for letters in ("abcde", "uvwxyz")] + [None, "123 !"]
+    docs = spark.createDataFrame([(i, t, None if i % 10 < 2 else "xy"[i % 2], "s", 1) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: "xy"[i % 2] for i in range(120)}
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "", languages=["x"]).collect()} == set(range(0, 120, 2))
+
+
+def test_pipeline_leaves_only_its_result(spark, tmp_path):
+    notice = " ".join(words(20, 1))
+    own = [" ".join(words(60, f"own {i}")) for i in range(12)]
+    item = " ".join(words(40, 77))
+    texts = [f"{t}\n{notice}" for t in own] + [own[3], own[4] + " more", item, None, "12 34"]
+    table(spark, texts).drop("shard", "dropped_lines").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    left = set(os.listdir(root)) - before
+    assert len(left) == 1 and packed.inputFiles()[0].split("/")[-2] in left
+    decode = Tokenizer.from_file(tokenizer_files()[0]).decode
+    got = {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        got.setdefault(r.doc_id, []).extend(memoryview(bytes(r.token_ids)).cast("I").tolist())
+    assert {i: decode(ids[:-1]) for i, ids in got.items()} == dict(enumerate(own))

@@ -22,7 +22,7 @@ from wayfarer.llm.components import component_links
 from wayfarer.llm.membership import key_bitmap, may_hold
 from wayfarer.llm.set_partition import difference_bound, signatures
 from wayfarer.llm.words import distinct, hash_words, mix, shingles, slices
-from wayfarer.session import materialize
+from wayfarer.session import materialize, without_leftovers
 
 #: A set's parity sketch has this many 64-bit words.
 SKETCH = 16
@@ -168,6 +168,7 @@ def _apart(open_: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
+@without_leftovers
 def jaccard_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) of every row: its set size and the smallest id that links reach.

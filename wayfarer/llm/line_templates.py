@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.session import materialize
+from wayfarer.session import materialize, without_leftovers
 
 #: Share of a line's tokens that must agree with its template.
 AGREEMENT = 0.75
-#: Near copies share more than this part of their sentences; SENTENCES of a document, those of lowest hash, are compared.
-COPIED, SENTENCES = 0.75, 32
+#: Near copies have this part of their words in sentences that they share.
+COPIED = 0.8
 
 
 def _masked(text: Column) -> Column:
@@ -29,28 +29,30 @@ def _masked(text: Column) -> Column:
 
 
 def _sentences(text: Column) -> Column:
-    """Hashes of the text's longer sentences, lowest first."""
-    longer = F.filter(F.split(F.replace(text, F.lit("\n"), F.lit(".")), "\\."), lambda s: F.length(s) >= 20)
-    return F.slice(F.sort_array(F.array_distinct(F.transform(longer, lambda s: F.xxhash64(F.trim(s))))), 1, SENTENCES)
+    """(hash, words) of the text's different sentences; lines end sentences too."""
+    parts = F.filter(F.transform(F.split(F.replace(text, F.lit("\n"), F.lit(".")), "\\."), F.trim), lambda s: s != "")
+    words = lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1
+    return F.array_distinct(F.transform(parts, lambda s: F.struct(F.xxhash64(s).alias("sentence"), words(s).alias("words"))))
 
 
 def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc, copies) of the documents with near copies: how many documents hold the sentence at the quantile 1 - COPIED.
+    """(doc, copies) of the documents with near copies: the most documents that hold COPIED of its words alike.
 
-    Boilerplate doesn't make documents copies while it is a smaller part of them, nor do a few edits hide a copy.
+    Sentences count by their words. So shared boilerplate makes no copies while a document has enough text of its
+    own, however short its sentences are, and a few edits hide no copy.
     """
-    text = F.col(text_column)
-    # Written first, or Spark cuts the texts anew for each use. A text without longer sentences counts as one.
-    own = materialize(docs.filter(text.isNotNull()).select(F.xxhash64(id_column, text_column).alias("doc"), F.xxhash64(text).alias("whole"),
-                                                           _sentences(text).alias("own")))
-    held = (own.withColumn("own", F.when(F.size("own") > 0, F.col("own")).otherwise(F.array("whole")))
-            .select("doc", F.size("own").alias("n"), F.explode("own").alias("sentence")))
+    # Written first, or Spark cuts the texts anew for each use.
+    own = materialize(docs.filter(F.col(text_column).isNotNull())
+                      .select(F.xxhash64(id_column, text_column).alias("doc"), _sentences(F.col(text_column)).alias("own")))
+    total = F.aggregate("own", F.lit(0), lambda n, s: n + s["words"])
+    held = own.select("doc", total.alias("total"), F.inline("own"))
     shared = held.groupBy("sentence").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    counts = F.sort_array(F.collect_set(F.struct("copies", "sentence")))
-    # Sentences of one document only come first in the order, but are not in the list.
-    return (held.join(shared, "sentence").groupBy("doc", "n").agg(counts.alias("counts"))
-            .withColumn("at", F.floor(F.col("n") * (1 - COPIED)).cast("int") - F.col("n") + F.size("counts"))
-            .filter("at >= 0").select("doc", F.col("counts")[F.col("at")]["copies"].alias("copies")))
+    counts = F.sort_array(F.collect_list(F.struct("copies", "words")), asc=False)
+    state = F.struct((F.col("total") * COPIED).alias("left"), F.lit(1).cast("long").alias("copies"))
+    # The most widely held sentences come first; the one that completes the share tells the number of copies.
+    found = F.aggregate("counts", state, lambda at, s: F.when(at["left"] > 0, F.struct((at["left"] - s["words"]).alias("left"), s["copies"].alias("copies"))).otherwise(at))
+    return (held.join(shared, "sentence").groupBy("doc", "total").agg(counts.alias("counts"))
+            .select("doc", found.alias("found")).filter("found.left <= 0").select("doc", "found.copies"))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -82,6 +84,7 @@ def _shared_templates(lines: DataFrame, min_documents: int) -> DataFrame:
             .select("line", F.xxhash64(F.slice("tokens", 1, constants)).alias("template")))
 
 
+@without_leftovers
 def recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc, lines): for each document with boilerplate, the hashes of its recurring lines.
 

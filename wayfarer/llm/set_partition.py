@@ -62,8 +62,11 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     values = mix(elements)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
     out = [_in_band(elements, values, sums, own, percent, True)]
-    if len(elements) * 100 >= percent * band_start(own + 1):
-        out.append(_in_band(elements, values, sums, own + 1, percent, False))
+    # A partner may be in any band whose smallest sets are similar enough.
+    band = own + 1
+    while len(elements) * 100 >= percent * band_start(band):
+        out.append(_in_band(elements, values, sums, band, percent, False))
+        band += 1
     return np.concatenate(out)
 
 
