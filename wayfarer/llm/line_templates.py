@@ -31,8 +31,8 @@ def _masked(text: Column) -> Column:
 def _sentences(text: Column) -> Column:
     """(hash, words) of the text's different sentences; lines end sentences too."""
     parts = F.filter(F.transform(F.split(F.replace(text, F.lit("\n"), F.lit(".")), "\\."), F.trim), lambda s: s != "")
-    words = lambda s: F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1
-    return F.array_distinct(F.transform(parts, lambda s: F.struct(F.xxhash64(s).alias("sentence"), words(s).alias("words"))))
+    return F.array_distinct(F.transform(parts, lambda s: F.struct(
+        F.xxhash64(s).alias("sentence"), (F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1).alias("words"))))
 
 
 def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
