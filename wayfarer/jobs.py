@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from wayfarer.clustering.projection import ProjectionModel, fit_projection
 from wayfarer.functions.time import ntz_literal
-from wayfarer.operators import approx, cohort, distance, features, persona_changes, personas, profiling, reports, retention, subsets, trips
+from wayfarer.operators import approx, cohort, distance, fares, features, persona_changes, personas, profiling, reports, retention, subsets, trips
+from wayfarer.operators import booking_cube as cube
+from wayfarer.operators import journeys
 from wayfarer.plans import segmentation as seg
 from wayfarer.plans import eda, validation
 from wayfarer.session import materialize, scratch_dir
 from wayfarer.sources import csv_io
+from wayfarer.streaming import offers
 from wayfarer.streaming import personas as sp
 from wayfarer.streaming import sessions as ss
 from wayfarer.streaming import tables as stream_tables
@@ -154,6 +157,23 @@ def user_flight_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance.user_flight_distance(_base(spark, data_dir), materialize(positions))
 
 
+def booking_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.booking_journeys(read_table(spark, data_dir, "sessions"))
+
+
+def booking_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cube of all active users' trips and return the written rows."""
+    return materialize(cube.booking_cube(trip_ledger(spark, data_dir), read_table(spark, data_dir, "users"),
+                                         personas.persona_assignment(_base(spark, data_dir))))
+
+
+def implausible_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report implausible fares per destination, and write their flights to a quarantine table."""
+    checked = materialize(fares.checked_fares(read_table(spark, data_dir, "flights")))
+    checked.filter("implausible").drop("implausible").write.parquet(scratch_dir(spark, "fare-quarantine"))
+    return fares.implausible_fares(checked)
+
+
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_matrix(read_table(spark, data_dir, "sessions"))
 
@@ -431,6 +451,14 @@ def persona_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return sp.current_personas(spark, state)
 
 
+def live_perk_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every visit of the latest month the perk of its user's persona, as known before that month."""
+    assigned = materialize(personas.persona_assignment(_base_before(spark, data_dir, LATEST_MONTH)))
+    sink, ck = _stream_dirs(spark, "stream-perk-offers")
+    offers.run_perk_offers(ss.session_stream(spark, ss.table_files(data_dir, "sessions")), assigned, LATEST_MONTH, sink, ck)
+    return spark.read.schema(offers.OFFERS_SCHEMA).parquet(sink)
+
+
 def eda_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.eda_report_bundle(spark, _base(spark, data_dir), scratch_dir(spark, "eda-report"))
 
