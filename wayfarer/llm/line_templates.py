@@ -41,11 +41,12 @@ def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     Sentences count by their words. So shared boilerplate makes no copies while a document has enough text of its
     own, however short its sentences are, and a few edits hide no copy.
     """
-    # Written first, or Spark cuts the texts anew for each use.
-    own = materialize(docs.filter(F.col(text_column).isNotNull())
-                      .select(F.xxhash64(id_column, text_column).alias("doc"), _sentences(F.col(text_column)).alias("own")))
     total = F.aggregate("own", F.lit(0), lambda n, s: n + s["words"])
-    held = own.select("doc", total.alias("total"), F.inline("own"))
+    # Written first, or Spark cuts the texts anew for each use and adds up the words for each sentence.
+    own = materialize(docs.filter(F.col(text_column).isNotNull())
+                      .select(F.xxhash64(id_column, text_column).alias("doc"), _sentences(F.col(text_column)).alias("own"))
+                      .select("doc", total.alias("total"), "own"))
+    held = own.select("doc", "total", F.inline("own"))
     shared = held.groupBy("sentence").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
     counts = F.sort_array(F.collect_list(F.struct("copies", "words")), asc=False)
     state = F.struct((F.col("total") * COPIED).alias("left"), F.lit(1).cast("long").alias("copies"))
