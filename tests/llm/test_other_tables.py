@@ -6,7 +6,7 @@ import numpy as np
 
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.embedding_links import embedding_links
-from wayfarer.llm.tool_calls import link_tool_calls
+from wayfarer.llm.tool_calls import link_tool_calls, violations
 from wayfarer.llm.url_rules import Rule, judge_urls
 
 
@@ -62,3 +62,9 @@ def test_tool_calls_are_linked_in_order(spark):
     assert rows[1].problems == ["arguments.b: unknown"] or sorted(rows[1].problems) == ["arguments.a: not of type integer", "arguments.b: unknown"]
     assert rows[3].json == '{"role":"assistant","tool_call":{"arguments":{"a":2},"id":"c2","name":"add"}}'
     assert rows[5].problems == ["no call"] and [r.position for r in rows] == list(range(6))
+
+
+def test_schemas_may_allow_several_types():
+    schema = {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}}
+    assert violations({"n": None}, schema) == violations({"n": 3}, schema) == []
+    assert violations({"n": "x"}, schema) == ["arguments.n: not of type integer or null"]

@@ -26,9 +26,11 @@ def _is(value, kind: str) -> bool:
 
 
 def violations(value, schema: dict, path: str = "arguments") -> list[str]:
-    """What breaks a JSON schema of type, enum, properties, required, additionalProperties and items."""
-    if "type" in schema and not _is(value, schema["type"]):
-        return [f"{path}: not of type {schema['type']}"]
+    """What breaks a JSON schema of type (one or a list), enum, properties, required, additionalProperties and items."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     out = [f"{path}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
