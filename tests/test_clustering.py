@@ -150,8 +150,9 @@ def brute_dbscan(x, eps, min_samples):
     return labels, core
 
 
-@pytest.mark.parametrize("seed", [0, 5])
-def test_dbscan_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,tile", [(0, 1024), (5, 1024), (5, 4)])
+def test_dbscan_matches_brute_force(spark, monkeypatch, seed, tile):
+    monkeypatch.setattr(dbscan, "TILE_SITES", tile)
     rng = np.random.default_rng(seed)
     pts = np.vstack([rng.normal(0, 0.3, (25, 3)), rng.normal(3, 0.3, (25, 3)), rng.uniform(-3, 6, (10, 3)),
                      np.zeros((3, 3))])

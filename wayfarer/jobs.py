@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from wayfarer.clustering.projection import ProjectionModel, fit_projection
 from wayfarer.functions.time import ntz_literal
 from wayfarer.operators import approx, cohort, distance, fares, features, persona_changes, personas, profiling, reports, retention, subsets, trips
 from wayfarer.operators import booking_cube as cube
-from wayfarer.operators import journeys
+from wayfarer.operators import journeys, propensity, recommendations
 from wayfarer.plans import segmentation as seg
 from wayfarer.plans import eda, validation
 from wayfarer.session import materialize, scratch_dir
@@ -31,6 +32,7 @@ from wayfarer.sources.tables import read_sources, read_table
 
 #: Start of the latest month: jobs that compare two refreshes take the earlier one just before it.
 LATEST_MONTH = dt.datetime(2023, 7, 1)
+MONTH_BEFORE = dt.datetime(2023, 6, 1)
 
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +391,23 @@ def projection_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ProjectionModel.load(spark, path).place(features.features_activity(_base(spark, data_dir)))
 
 
+def booking_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the month before the latest who books, save the model, and score the latest month's users with the saved one."""
+    sessions = read_table(spark, data_dir, "sessions")
+    earlier, today = (materialize(propensity.with_outcome(features.features_activity(_base_before(spark, data_dir, month)), sessions, month))
+                      for month in (MONTH_BEFORE, LATEST_MONTH))
+    path = scratch_dir(spark, "booking-model")
+    propensity.fit_booking_model(earlier).save(path)
+    return propensity.score_users(PipelineModel.load(path), today)
+
+
+def destination_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write up to five recommended airports per traveller and return the written rows."""
+    known = recommendations.known_airports(read_table(spark, data_dir, "sessions"), read_table(spark, data_dir, "flights"))
+    return materialize(recommendations.recommend_airports(known, read_table(spark, data_dir, "users"))
+                       .repartitionByRange("user_id").sortWithinPartitions("user_id", "rank"))
+
+
 # Data quality, CSV export and approximate summaries
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
