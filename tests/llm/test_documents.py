@@ -259,3 +259,9 @@ def test_pipeline_leaves_only_its_result(spark, tmp_path):
     for r in packed.orderBy("doc_id", "start").collect():
         got.setdefault(r.doc_id, []).extend(memoryview(bytes(r.token_ids)).cast("I").tolist())
     assert {i: decode(ids[:-1]) for i, ids in got.items()} == dict(enumerate(own))
+
+
+def test_shards_separate_values_with_a_common_beginning(spark):
+    rows = [(i, f"https://site-{i % 8}.example/", None if i % 5 else "x") for i in range(160)]
+    sharded = hilbert_shards.hilbert_shards(spark.createDataFrame(rows, "doc_id long, source string, lang string"), ["source"], shards=8).collect()
+    assert len({(r.shard, r.source) for r in sharded}) == 8 and len({(r.shard, r.slot) for r in sharded}) == 160

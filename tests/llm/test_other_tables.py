@@ -3,10 +3,12 @@
 import json
 
 import numpy as np
+import pytest
 
+from wayfarer.llm import embedding_links as links
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.embedding_links import embedding_links
-from wayfarer.llm.tool_calls import link_tool_calls, violations
+from wayfarer.llm.tool_calls import check_schema, link_tool_calls, violations
 from wayfarer.llm.url_rules import Rule, judge_urls
 
 
@@ -68,3 +70,35 @@ def test_schemas_may_allow_several_types():
     schema = {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}}
     assert violations({"n": None}, schema) == violations({"n": 3}, schema) == []
     assert violations({"n": "x"}, schema) == ["arguments.n: not of type integer or null"]
+
+
+def test_unreadable_calls_stay_in_the_transcript(spark):
+    messages = spark.createDataFrame([
+        (1, 0, "assistant", None, "[{broken", None), (1, 1, "assistant", None, "[]", None), (1, 2, "assistant", "hi", "", None),
+        (1, 3, "assistant", None, '[{"id":"c","name":"f","arguments":"{\\"a\\":NaN}"}]', None),
+        (1, 4, "assistant", None, '[{"id":"d","name":"f","arguments":"{\\"a\\":\\"\\\\ud800\\"}"}]', None),
+    ], "conv_id int, turn int, role string, text string, tool_calls string, tool_call_id string")
+    rows = link_tool_calls(messages, {"f": {}}).orderBy("position").collect()
+    assert [r.turn for r in rows] == [0, 1, 2, 3, 4]
+    assert json.loads(rows[0].json)["tool_calls"] == "[{broken" and rows[0].problems == ["tool calls: not readable"]
+    assert rows[1].problems == rows[2].problems == [] and rows[3].problems == ["no result", "arguments: not JSON"]
+    assert json.loads(rows[4].json)["tool_call"]["arguments"] == {"a": "\ud800"}
+
+
+def test_schemas_with_limits_and_alternatives():
+    schema = {"anyOf": [{"type": "string"}, {"type": "number", "minimum": 1, "maximum": 3}]}
+    assert violations("x", schema) == violations(3, schema) == []
+    assert violations(0, schema) == violations(4, schema) == ["arguments: fits no alternative"]
+    assert violations(4, schema["anyOf"][1]) == ["arguments: above 3"]
+    for unknown in ({"pattern": "a"}, {"properties": {"a": {"type": "text"}}}):
+        with pytest.raises(ValueError):
+            check_schema(unknown)
+
+
+def test_embeddings_in_several_tiles_with_short_ids(spark, monkeypatch):
+    monkeypatch.setattr(links, "TILE", 16)
+    angles = np.linspace(0, 3, 90)
+    frame = spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)], "vec_id int, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embedding_links(frame).collect()}
+    close = np.cos(np.subtract.outer(angles, angles)) >= 0.95
+    assert [got[i] for i in range(90)] == (close.sum(1) - 1).tolist()

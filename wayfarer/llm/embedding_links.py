@@ -126,13 +126,14 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_column: str
     """(id, n_links, component_id, kept) of every row, by cosine in double precision.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing.
-    Vectors of different lengths don't link. Equal vectors are compared as one and counted each. Every
+    Vectors of different lengths don't link. Equal vectors are compared as one and counted each.
+    Ids are whole numbers; groups of equal vectors that share their smallest id count as one vector. Every
     pair of tiles is visited unless the first component separates them, so the work grows with the
     square of the rows. Other columns are not read.
     """
     v = F.col(vector_column).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    picked = vectors.select(F.col(id_column).alias("id"), v.alias("v"), F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False)).alias("ok"))
+    picked = vectors.select(F.col(id_column).cast("long").alias("id"), v.alias("v"), F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False)).alias("ok"))
     known = picked.filter("ok").withColumn("name", F.xxhash64(F.transform("v", lambda x: x + 0.0)))
     classes = materialize(known.groupBy("name", F.transform("v", lambda x: x + 0.0).alias("v"))
                           .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("w")))
@@ -141,7 +142,7 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_column: str
         part = _compared(classes.filter(F.size("v") == width), width, threshold)
         found = part if found is None else found.unionAll(part)
     nothing = picked.filter("not ok").select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                                             F.col("id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
+                                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if found is None:
         return nothing
     found = materialize(found)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.llm.small_tables import small_table
+from wayfarer.session import materialize
 
 #: Levels per column are 2 to this power; the grid has at most 2^(LEVEL_BITS * columns) cells.
 LEVEL_BITS = 4
@@ -44,23 +45,34 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _number(docs: DataFrame, column: str) -> Column:
-    """A number in the column's own order; strings count by their first six bytes, nulls come first."""
-    if isinstance(docs.schema[column].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+def _string_cuts(docs: DataFrame, column: str, shares: list[float]) -> list[str]:
+    """The values up to which these shares of the column's rows lie, nulls aside, from row counts per distinct value."""
+    counted = materialize(docs.select(F.col(column).alias("value")).filter("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+                          .repartitionByRange("value").select("value", "n", F.spark_partition_id().alias("part")))
+    before, total = [], 0
+    for part, n in sorted(counted.groupBy("part").agg(F.sum("n")).collect()):  # one row per partition
+        before.append((part, total))
+        total += n
+    so_far = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = counted.join(small_table(docs.sparkSession, before, part=pa.int32(), before=pa.int64()), "part").select("value", so_far.alias("rank"))
+    return list(placed.agg(*[F.min(F.when(F.col("rank") >= share * total, F.col("value"))) for share in shares]).first())
 
 
 def _levels(docs: DataFrame, columns: list[str]) -> list[Column]:
-    """Every column's level: how many of its quantiles lie below the value."""
+    """Every column's level: how many of its quantiles lie below the value. Nulls are on the lowest."""
     shares = [i / (1 << LEVEL_BITS) for i in range(1, 1 << LEVEL_BITS)]
-    cuts = docs.agg(*[F.percentile_approx(_number(docs, c), shares, 1000).alias(f"q{i}") for i, c in enumerate(columns)]).first()
+    texts = {c for c in columns if isinstance(docs.schema[c].dataType, T.StringType)}
+    values = {c: F.col(c) if c in texts else F.col(c).cast("double") for c in columns}
+    numbers = [c for c in columns if c not in texts]
+    cuts = {c: _string_cuts(docs, c, shares) for c in texts}
+    if numbers:
+        lowest = F.lit(float("-inf"))
+        cuts |= zip(numbers, docs.agg(*[F.percentile_approx(F.coalesce(values[c], lowest), shares, 1000) for c in numbers]).first())
     levels = []
-    for i, c in enumerate(columns):
+    for c in columns:
         level = F.lit(0)
-        for cut in sorted(set(cuts[i] or [])):
-            level = level + (_number(docs, c) > F.lit(cut)).cast("int")
+        for cut in sorted({cut for cut in cuts[c] or [] if cut is not None}):
+            level = level + F.coalesce((values[c] > F.lit(cut)).cast("int"), F.lit(0))
         levels.append(level)
     return levels
 
