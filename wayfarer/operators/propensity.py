@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,17 @@ def with_outcome(users: DataFrame, sessions: DataFrame, month: dt.datetime) -> D
 
 
 def fit_booking_model(users: DataFrame) -> PipelineModel:
-    """A logistic regression of ``booked`` on all other columns but ``user_id``; some user is needed to learn from."""
+    """A logistic regression of ``booked`` on all other numeric columns but ``user_id``; some user is needed to learn from.
+
+    Totals grow from month to month and a few users have very large ones, so features count by their logarithm;
+    negative ones count as 0.
+    """
     columns = feature_columns(users.drop("booked"), "user_id")
     labelled = users.withColumn("label", F.col("booked").cast("double"))
+    logs = ", ".join(f"ln(1 + greatest(`{c}`, 0)) AS `log_{c}`" for c in columns)
     return Pipeline(stages=[
-        VectorAssembler(inputCols=columns, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"log_{c}" for c in columns], outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         LogisticRegression(regParam=0.01),
     ]).fit(labelled)
 
