@@ -188,6 +188,24 @@ def test_adjacent_and_full_licenses(spark):
     assert list(got.values()) == list(texts.values())
 
 
+def test_edited_licenses_are_retrieved(spark):
+    assert (1 - 0.8 / 4.7) ** license_scan.bands_needed(0.8) <= 1e-4
+    notices = [(f"L{i}", " ".join(words(random.Random(i).randint(2, 90), f"notice {i}"))) for i in range(60)]
+    texts, expected = [], set()
+    for i in range(600):  # copies with words left out and added, next to parts of other notices
+        rng, copy = random.Random(i), notices[i % 60][1].split()
+        pairs = set(zip(copy, copy[1:]))
+        for _ in range(rng.randint(0, len(copy) // 12)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randint(0, 1)] = words(rng.randint(0, 1), rng.random())
+        if len(pairs & set(zip(copy, copy[1:]))) >= 0.8 * len(pairs):
+            expected.add((i, f"L{i % 60}"))
+        near = [notices[rng.randrange(60)][1].split() for _ in range(2)]
+        texts.append(" ".join(near[0][len(near[0]) // 2 + 1:] + copy + near[1][:len(near[1]) // 2]))
+    found = license_scan.scan_licenses(table(spark, texts), spark.createDataFrame(notices, "license_id string, text string")).collect()
+    assert len(expected) > 400 and {(r.doc_id, r.license_id) for r in found} == expected
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [words(40, s) for s in range(100, 110)]
     edited = list(items[3])
