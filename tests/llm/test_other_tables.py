@@ -10,6 +10,7 @@ from wayfarer.llm.components import connected_components
 from wayfarer.llm.embedding_links import embedding_links
 from wayfarer.llm.tool_calls import check_schema, link_tool_calls, violations
 from wayfarer.llm.url_rules import Rule, judge_urls
+from wayfarer.operators.all_pairs import beside_all, parts_for
 
 
 def test_embedding_links_equal_all_pairs(spark):
@@ -102,3 +103,10 @@ def test_embeddings_in_several_tiles_with_short_ids(spark, monkeypatch):
     got = {r.vec_id: r.n_links for r in embedding_links(frame).collect()}
     close = np.cos(np.subtract.outer(angles, angles)) >= 0.95
     assert [got[i] for i in range(90)] == (close.sum(1) - 1).tolist()
+
+
+def test_tables_are_sent_once_per_part_whatever_their_size(spark):
+    assert parts_for(600_000, links.TILE) == parts_for(100_000, links.TILE) == 24
+    rows = spark.range(100)
+    sent = beside_all(rows, rows.id % 4, rows, 4).groupBy("part", "reading").count().collect()
+    assert sorted((r.part, r.reading, r["count"]) for r in sent) == [(p, b, 100 if b else 25) for p in range(4) for b in (False, True)]

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by tiled comparison along principal components.
 
-Vectors are normalised and rotated so that the directions of largest variance come first. Tiles of
-vectors are compared in stages: the dot product over the leading components plus the product of the
-remaining norms bounds the cosine, and pairs that can no longer reach the threshold are dropped before
-the next stage. Only links leave a tile, summed per vector, with a spanning forest instead of all pairs.
+Vectors are normalised and rotated so that the directions of largest variance come first. A task keeps one tile,
+a range of the first component, and reads all vectors past it that this component doesn't rule out. They are compared in
+stages: the dot product over the leading components plus the product of the remaining norms bounds the
+cosine, and pairs that can no longer reach the threshold are dropped before the next stage. Only links
+leave a task, summed per vector, with a spanning forest instead of all pairs.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.components import connected_components
+from wayfarer.operators.all_pairs import KEPT_STEP, READ_STEP, beside_all, fold_parts, parts_for, slices
 from wayfarer.session import materialize
 
-TILE = 2048
+#: Vectors that a task keeps at most.
+TILE = 40_000
 #: Components that are accumulated before each bound.
-STAGES = (16, 32)
+STAGES = (32,)
 _ROUNDING = 1e-9
 
 
@@ -49,22 +52,13 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(moments)[1][:, ::-1]
 
 
-def _tiles(axes: np.ndarray):
-    """Arrow function: rotated vectors in tiles, with the range of their first component."""
-    width = len(axes)
-
+def _rotated(axes: np.ndarray):
+    """Arrow function: (id, w, name, v) with unit vectors along the axes."""
     def run(batches):
         for batch in batches:
-            rotated = _matrix(batch.column(2), width) @ axes
-            order = np.argsort(rotated[:, 0], kind="stable")
-            ids, weights = (batch.column(i).to_numpy(zero_copy_only=False)[order] for i in (0, 1))
-            rotated = rotated[order]
-            rows = [(int(ids[at:at + TILE].min()), float(part[0, 0]), float(part[-1, 0]), ids[at:at + TILE].tobytes(),
-                     weights[at:at + TILE].tobytes(), part.tobytes())
-                    for at in range(0, len(ids), TILE) for part in (rotated[at:at + TILE],)]
-            kinds = (pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
-                                             names=["tile", "low", "high", "ids", "weights", "vectors"])
+            unit = _matrix(batch.column(3), len(axes)) @ axes
+            lists = pa.ListArray.from_arrays(np.arange(len(unit) + 1, dtype=np.int32) * len(axes), unit.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], names=["id", "w", "name", "v"])
     return run
 
 
@@ -72,9 +66,9 @@ def close_pairs(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndar
     """Rows (i of x, j of y) whose cosine reaches the threshold; both hold unit vectors."""
     done = STAGES[0]
     rest = [np.linalg.norm(m[:, done:], axis=1) for m in (x, y)]
-    dots = x[:, :done] @ y[:, :done].T
-    i, j = np.nonzero(dots + np.outer(*rest) >= threshold - _ROUNDING)
-    dots = dots[i, j]
+    bounds = np.column_stack((x[:, :done], rest[0])) @ np.column_stack((y[:, :done], rest[1])).T
+    i, j = np.divmod(np.flatnonzero(bounds >= threshold - _ROUNDING), len(y))
+    dots = np.einsum("ij,ij->i", x[i, :done], y[j, :done])
     for upto in (*STAGES[1:], x.shape[1]):
         dots = dots + np.einsum("ij,ij->i", x[i, done:upto], y[j, done:upto])
         done = upto
@@ -98,27 +92,39 @@ def _roots(i: np.ndarray, j: np.ndarray, nodes: int) -> np.ndarray:
         root = new
 
 
-def _compare(width: int, threshold: float, step: int = 512):
-    """Arrow function: per vector of two tiles the weight of its links and a link towards its component."""
-    def run(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                a, b, *cells = (c[row].as_py() for c in batch.columns)
-                ids_a, ids_b, w_a, w_b = (np.frombuffer(c, np.int64) for c in cells[:4])
-                x, y = (np.frombuffer(c).reshape(-1, width) for c in cells[4:])
-                found = [close_pairs(x[at:at + step], y, threshold) for at in range(0, len(x), step)]
-                i = np.concatenate([f[0] + n * step for n, f in enumerate(found)])
-                j = np.concatenate([f[1] for f in found])
-                if a == b:
-                    i, j = i[i < j], j[i < j]
-                ids = np.concatenate((ids_a, ids_b if a != b else ids_b[:0]))
-                j = j + (len(ids_a) if a != b else 0)
-                weights = np.concatenate((w_a, w_b))[:len(ids)]
-                links = (np.bincount(i, weights[j], len(ids)) + np.bincount(j, weights[i], len(ids))).astype(np.int64)
-                linked = np.flatnonzero(links)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[_roots(i, j, len(ids))[linked]])],
-                                                 names=["a", "links", "b"])
-    return run
+def _compare(threshold: float):
+    """Arrow function: per vector the weight of its links, and links that join its component."""
+    def start(ids, weights, names, vectors):
+        return ids, names, vectors, np.zeros(len(ids), np.int64)
+
+    def step(state, ids, weights, names, vectors):
+        kept_ids, kept_names, kept_vectors, links = state
+        found = []
+        for read in slices(len(ids), READ_STEP):
+            for kept in slices(len(kept_ids), KEPT_STEP):
+                i, j = close_pairs(kept_vectors[kept], vectors[read], threshold)
+                i, j = i + kept.start, j + read.start
+                others = (kept_ids[i] != ids[j]) | (kept_names[i] != names[j])
+                i, j = i[others], j[others]
+                np.add.at(links, i, weights[j])
+                once = ids[j] < kept_ids[i]  # the same link is found from its other end as well
+                found.append((i[once], j[once] + len(kept_ids)))
+        i, j = map(np.concatenate, zip(*found))
+        if len(i):
+            nodes = np.concatenate((kept_ids, ids))
+            roots = _roots(i, j, len(nodes))
+            linked = np.flatnonzero(roots != np.arange(len(nodes)))
+            yield _links(nodes[linked], np.zeros(len(linked), np.int64), nodes[roots[linked]])
+
+    def finish(state):
+        ids, _, _, links = state
+        linked = np.flatnonzero(links)
+        yield _links(ids[linked], links[linked], ids[linked])
+    return lambda batches: fold_parts(batches, start, step, finish)
+
+
+def _links(a: np.ndarray, links: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (a, links, b)], names=["a", "links", "b"])
 
 
 def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_column: str = "vec_id",
@@ -127,9 +133,9 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_column: str
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing.
     Vectors of different lengths don't link. Equal vectors are compared as one and counted each.
-    Ids are whole numbers; groups of equal vectors that share their smallest id count as one vector. Every
-    pair of tiles is visited unless the first component separates them, so the work grows with the
-    square of the rows. Other columns are not read.
+    Ids are whole numbers; groups of equal vectors that share their smallest id count as one vector. All
+    vectors are compared unless the first component separates them, so the work grows with the
+    square of the rows; what is sent between tasks grows with the rows. Other columns are not read.
     """
     v = F.col(vector_column).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -156,17 +162,18 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.95, id_column: str
 
 
 def _compared(classes: DataFrame, width: int, threshold: float) -> DataFrame:
-    """(a, links, b) of all tile pairs whose ranges of the first component allow a link."""
+    """(a, links, b) of all pairs of vectors whose first components allow a link."""
     axes = _principal_axes(classes, width)
-    classes = classes.coalesce(classes.count() // (4 * TILE) + 1)  # full tiles, also from small files
-    tiles = materialize(classes.select("id", "w", "v").mapInArrow(
-        _tiles(axes), "tile long, low double, high double, ids binary, weights binary, vectors binary"))
-    # Unit vectors at this cosine are at most ``reach`` apart, and so are their first components.
-    reach = float(np.sqrt(max(2 - 2 * threshold, 0))) + 1e-6
-    cells = tiles.select("tile", F.explode(F.sequence(F.floor(F.col("low") / reach), F.floor(F.col("high") / reach) + 1)).alias("cell"))
-    pairs = (cells.alias("a").join(cells.alias("b"), F.col("a.cell") == F.col("b.cell")).filter("a.tile <= b.tile")
-             .select(F.col("a.tile").alias("a"), F.col("b.tile").alias("b")).distinct())
-    left = tiles.select(F.col("tile").alias("a"), *[F.col(c).alias(f"{c}_a") for c in ("ids", "weights", "vectors")])
-    right = tiles.select(F.col("tile").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("ids", "weights", "vectors")])
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "ids_a", "ids_b", "weights_a", "weights_b", "vectors_a", "vectors_b")
-            .mapInArrow(_compare(width, threshold), "a long, links long, b long"))
+    vectors = materialize(classes.select("id", "w", "name", "v").mapInArrow(_rotated(axes), "id long, w long, name long, v array<double>"))
+    parts = parts_for(vectors.count(), TILE)
+    # Unit vectors at this cosine are at most ``reach`` apart, and so are their first components. A small share of
+    # the name is added to the component, so that equal ones don't all fall into one tile.
+    reach = float(np.sqrt(max(2 - 2 * threshold, 0))) + 1e-5
+    place = F.col("v")[0] + F.pmod("name", F.lit(1 << 20)) * 1e-12
+    ends = vectors.agg(F.percentile_approx(place, [n / parts for n in range(1, parts)] or [0.5], 10_000)).first()[0] if parts > 1 else []
+
+    def tile(value):
+        return sum((F.when(value > end, 1).otherwise(0) for end in ends), F.lit(0))
+
+    return (beside_all(vectors, tile(place), vectors, parts, targets=F.sequence(tile(place - reach), tile(place + reach)))
+            .mapInArrow(_compare(threshold), "a long, links long, b long"))
