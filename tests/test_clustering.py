@@ -62,6 +62,21 @@ def test_silhouette_matches_brute_force(spark):
     assert got["n_clusters"] == 3 and got["n_points"] == len(pts)
 
 
+def test_silhouette_sums_stay_in_their_task(spark, monkeypatch):
+    df, lab = _frame(spark, *_planted())
+    returned = []
+    fold = type(df).mapInArrow
+
+    def counted(self, *args, **kwargs):
+        out = fold(self, *args, **kwargs)
+        returned.append(out.count())
+        return out
+
+    monkeypatch.setattr(type(df), "mapInArrow", counted)
+    metrics.silhouette(df, lab, COLS, block_rows=20)
+    assert returned == [3]  # one row per part, not one per point and cluster
+
+
 def test_silhouette_four_points(spark):
     # x = 0, 1, 4, 5 with labels 0, 0, 1, 1 and a constant second column.
     pts = np.array([[0, 1, 0], [1, 1, 0], [4, 1, 0], [5, 1, 0]], dtype=float)
