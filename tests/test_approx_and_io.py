@@ -41,6 +41,12 @@ def test_distinct_users_within_five_percent(spark, odd_dir):
         assert abs(g["users"] - row["u"]) <= 0.05 * row["u"]
 
 
+def test_sessions_carry_no_sketches(spark, odd_dir):
+    plan = jobs.approx_distinct_users_daily(spark, odd_dir)._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not [line for line in sketches if "session_id" in line]
+
+
 def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     # Made-up rows with commas, quotes, line breaks, spaces, accents, empty text and nulls.
     rows = [

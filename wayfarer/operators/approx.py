@@ -26,10 +26,14 @@ def approx_fare_quantiles(flights: DataFrame, accuracy: int = 1_000) -> DataFram
 
 
 def approx_distinct_users_daily(sessions: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per calendar day: exact distinct sessions and estimated distinct users."""
-    return (sessions.groupBy(F.to_date("session_start").alias("day"))
-            .agg(F.count_distinct("session_id").alias("sessions"),
-                 F.approx_count_distinct("user_id", relative_error).alias("users")))
+    """Per calendar day: exact distinct sessions and estimated distinct users.
+
+    The two are counted apart: counted together, every single session would carry a sketch of its users.
+    """
+    days = sessions.select(F.to_date("session_start").alias("day"), "session_id", "user_id")
+    users = days.groupBy(F.col("day").alias("__day")).agg(F.approx_count_distinct("user_id", relative_error).alias("users"))
+    return (days.groupBy("day").agg(F.count_distinct("session_id").alias("sessions"))
+            .join(users, F.col("day").eqNullSafe(F.col("__day"))).select("day", "sessions", "users"))
 
 
 def approx_top_destinations(flights: DataFrame, k: int = 20) -> DataFrame:
