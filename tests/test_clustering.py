@@ -208,6 +208,19 @@ def test_ward_clusters_match_brute_force(spark, monkeypatch, seed, n, k, last):
     assert [sorted(groups[c]) for c in range(k)] == brute_ward(pts, k)
 
 
+def test_cheapest_partners_are_found_exactly_among_equally_cheap_ones():
+    rng = np.random.default_rng(2)
+    ids, sizes = rng.permutation(900), rng.integers(1, 4, 900).astype(float)
+    centres = rng.integers(0, 5, (900, 3)) + 1e6
+    met = ward._Partners(ids[:600], sizes[:600], centres[:600])
+    for at in (0, 450):
+        met.meet(ids[at:at + 450], sizes[at:at + 450], centres[at:at + 450])
+    costs = ward.merge_costs(sizes[:600], centres[:600], sizes, centres)
+    np.fill_diagonal(costs, np.inf)
+    assert (met.cost == costs.min(1)).all()
+    assert met.partner.tolist() == [ids[row == row.min()].min() for row in costs]
+
+
 def test_ward_clusters_two_groups(spark):
     pts = np.array([[0, 0, 0], [1, 0, 0], [4, 0, 0], [5, 0, 0]], dtype=float)
     got = ward_clusters(_frame(spark, pts), 2, COLS).orderBy("user_id").collect()
