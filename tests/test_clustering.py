@@ -227,6 +227,13 @@ def test_ward_clusters_two_groups(spark):
     assert [r["cluster"] for r in got] == [0, 0, 1, 1]
 
 
+def test_neighbours_far_from_the_origin():
+    x = np.random.default_rng(5).integers(0, 9, (200, 3)) + 1e5
+    found = {(int(i), int(j)) for i, j in zip(*dbscan._within(x, x[:90], 3.0))}
+    apart = np.sqrt(((x[:, None] - x[:90]) ** 2).sum(-1))
+    assert found == {(int(i), int(j)) for i, j in zip(*np.nonzero(apart <= 3.0))}
+
+
 def test_dbscan_keeps_neighbours_at_exactly_eps(spark):
     points = spark.createDataFrame([(i, 3.0 * i, 4.0 * i, 0.0) for i in range(12)], "user_id long, a double, b double, c double")
     assert {r["cluster"] for r in dbscan.dbscan(points, eps=5.0, min_samples=2).collect()} == {0}
