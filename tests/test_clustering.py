@@ -234,6 +234,14 @@ def test_neighbours_far_from_the_origin():
     assert found == {(int(i), int(j)) for i, j in zip(*np.nonzero(apart <= 3.0))}
 
 
+def test_nearest_centres_with_ties():
+    rng = np.random.default_rng(6)
+    x, centers = rng.integers(0, 4, (500, 3)) + 1e5, rng.integers(0, 4, (12, 3)) + 1e5
+    apart = ((x[:, None] - centers) ** 2).sum(-1)
+    label, squared = kmeans._nearest(x, centers)
+    assert (label == apart.argmin(1)).all() and (squared == apart.min(1)).all()
+
+
 def test_dbscan_keeps_neighbours_at_exactly_eps(spark):
     points = spark.createDataFrame([(i, 3.0 * i, 4.0 * i, 0.0) for i in range(12)], "user_id long, a double, b double, c double")
     assert {r["cluster"] for r in dbscan.dbscan(points, eps=5.0, min_samples=2).collect()} == {0}
