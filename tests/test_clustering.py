@@ -62,6 +62,17 @@ def test_silhouette_matches_brute_force(spark):
     assert got["n_clusters"] == 3 and got["n_points"] == len(pts)
 
 
+def test_silhouettes_of_several_labellings_with_many_clusters(spark):
+    rng = np.random.default_rng(8)
+    pts = rng.normal(size=(70, 3))
+    few, many, most = (rng.integers(0, k, 70) for k in (3, 20, 30))
+    df = _frame(spark, pts)
+    lab = spark.createDataFrame([(i + 1, *map(int, v)) for i, v in enumerate(zip(few, many, most))], "user_id long, few int, many int, most int")
+    got = metrics.silhouettes(df, lab, COLS, ["few", "many", "most"], block_rows=20)
+    for name, labels in (("few", few), ("many", many), ("most", most)):
+        assert got[name] == (pytest.approx(brute_silhouette(pts, labels), rel=1e-9), 70, len(set(labels)))
+
+
 def test_silhouette_sums_stay_in_their_task(spark, monkeypatch):
     df, lab = _frame(spark, *_planted())
     returned = []
