@@ -111,6 +111,19 @@ def test_davies_bouldin_matches_brute_force(spark):
     assert got == pytest.approx(brute_davies_bouldin(pts, truth), rel=1e-9)
 
 
+def test_davies_bouldin_of_many_clusters(spark):
+    rng = np.random.default_rng(4)
+    pts, labels = rng.normal(size=(1500, 3)), np.arange(1500) % 600 - 1
+    df, lab = _frame(spark, pts, labels)
+    centres = np.array([pts[labels == c].mean(0) for c in range(-1, 599)])
+    spread = np.array([np.linalg.norm(pts[labels == c] - centres[c + 1], axis=1).mean() for c in range(-1, 599)])
+    distance = np.linalg.norm(centres[:, None] - centres[None], axis=-1)
+    np.fill_diagonal(distance, np.inf)
+    got = metrics.davies_bouldin(df, lab, COLS).first()
+    assert got["n_clusters"] == 600
+    assert got["davies_bouldin"] == pytest.approx(((spread[:, None] + spread) / distance).max(1).mean())
+
+
 def test_kmeans_recovers_planted_clusters_at_a_fixed_point(spark):
     pts, truth = _planted(seed=2)
     df = _frame(spark, pts)
