@@ -139,6 +139,15 @@ def test_kmeans_recovers_planted_clusters_at_a_fixed_point(spark):
     assert res.inertia == pytest.approx(((pts - means[labels]) ** 2).sum(), rel=1e-9)
 
 
+def test_kmeans_pass_notices_points_that_change_places(spark):
+    df = _frame(spark, [(0, 0, 0), (0, 9, 0), (9, 0, 0), (9, 9, 0)])
+    upright, level = np.array([[0, 4, 0], [9, 4, 0]], dtype=float), np.array([[4, 0, 0], [4, 9, 0]], dtype=float)
+    (sums, whole), (other_sums, other_whole) = kmeans._lloyd_step(df, COLS, {0: upright, 1: level}, "user_id").values()
+    assert sums.tolist() == [[0, 9, 0], [18, 9, 0]] and other_sums.tolist() == [[9, 0, 0], [9, 18, 0]]
+    assert whole[:, 0].tolist() == other_whole[:, 0].tolist() == [2, 2]
+    assert not np.array_equal(whole, other_whole)
+
+
 def test_kmeans_inertia_two_clusters(spark):
     pts = np.array([[0, 0, 0], [1, 0, 0], [4, 0, 0], [5, 0, 0]], dtype=float)
     res = kmeans.fit_kmeans(_frame(spark, pts), 2, COLS, starts=3)
