@@ -124,6 +124,18 @@ def test_davies_bouldin_of_many_clusters(spark):
     assert got["davies_bouldin"] == pytest.approx(((spread[:, None] + spread) / distance).max(1).mean())
 
 
+def test_equal_labels_are_summed_together(spark, monkeypatch):
+    sent = []
+    beside = metrics.beside_all
+    monkeypatch.setattr(metrics, "beside_all", lambda *args: sent.append(beside(*args)) or sent[-1])
+    pts, truth = _planted(n=90)
+    df, lab = _frame(spark, pts, truth)
+    lab = lab.selectExpr("user_id", "cluster as few", "cluster * 2 + user_id % 2 as more", "user_id % 2 as two")
+    metrics.silhouettes(df, lab, COLS, ["few", "more", "two"])
+    read = [tuple(r["__codes"]) for r in sent[0].filter("reading and part = 0").collect()]
+    assert sum(a != b for a, b in zip(read, read[1:])) == len(set(read)) - 1
+
+
 def test_kmeans_recovers_planted_clusters_at_a_fixed_point(spark):
     pts, truth = _planted(seed=2)
     df = _frame(spark, pts)
