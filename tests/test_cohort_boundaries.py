@@ -3,6 +3,7 @@
 import datetime as dt
 
 from wayfarer.operators import cohort
+from wayfarer.sources.tables import read_sources
 
 D = dt.datetime
 CUT = D(2023, 1, 4)
@@ -63,3 +64,27 @@ def test_a_later_run_sees_replaced_sessions(spark, tmp_path):
     assert users_found() == {1, 2}
     write([2, 3, 4])
     assert users_found() == {2, 3, 4}
+
+
+def test_sessions_are_shuffled_once_by_user_and_once_by_trip(spark, small_dir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        base = cohort.base_table_from(read_sources(spark, small_dir))
+        plan = base._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # Sessions by user and by trip; the cohort, the users, the flights and the hotels once each.
+    assert plan.count("Exchange hashpartitioning") == 6
+
+
+def test_text_of_session_end_stays_beside_the_parsed_time(spark):
+    rows = [_session(f"s{i}", 1, CUT + dt.timedelta(hours=i + 1)) for i in range(8)]
+    sessions = spark.createDataFrame([r[:4] + ("unreadable",) + r[5:] for r in rows], cohort.SESSIONS_SCHEMA)
+    users, flights, hotels = (spark.createDataFrame([], s) for s in (cohort.USERS_SCHEMA, cohort.FLIGHTS_SCHEMA, cohort.HOTELS_SCHEMA))
+    base = cohort.base_table(sessions, users, flights, hotels, end_text="text")
+    assert base.columns == [*cohort.BASE_COLUMNS, "text"]
+    assert {tuple(r) for r in base.select("session_end", "text").collect()} == {(None, "unreadable")}
