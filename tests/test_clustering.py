@@ -136,6 +136,16 @@ def test_equal_labels_are_summed_together(spark, monkeypatch):
     assert sum(a != b for a, b in zip(read, read[1:])) == len(set(read)) - 1
 
 
+def test_points_are_sent_once_per_core_at_most(spark, monkeypatch):
+    sent = []
+    beside = metrics.beside_all
+    monkeypatch.setattr(metrics, "beside_all", lambda *args: sent.append(beside(*args)) or sent[-1])
+    points = spark.range(24_000).selectExpr("id as user_id", "double(id % 2 * 9) as x", "0d as y", "0d as z")
+    score = metrics.silhouette(points, points.selectExpr("user_id", "user_id % 2 as cluster"), COLS).first()["silhouette"]
+    assert score == pytest.approx(1.0)
+    assert sent[0].filter("reading").count() == 24_000 * spark.sparkContext.defaultParallelism
+
+
 def test_kmeans_recovers_planted_clusters_at_a_fixed_point(spark):
     pts, truth = _planted(seed=2)
     df = _frame(spark, pts)
