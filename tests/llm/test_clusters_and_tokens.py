@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from wayfarer.llm.bisector_clusters import Bisectors, bisector_clusters
 from wayfarer.llm.jobs import tokenizer_files
 from wayfarer.llm.keyed_tokens import Index, read_documents, write_token_files
-from wayfarer.llm.token_alignment import align_tokens, with_corpus_counts
+from wayfarer.llm.token_alignment import _Aligner, align_tokens, with_corpus_counts
 
 TEXTS = [None, "", " ", "one", "One two  three", " leading", "trailing ", "a\nb\tc  \n d", "naïve 北京 　 é́ 🙂🙂", "<|endoftext|> <s> </s>",
          "x" * 700, "12345 67.89, don't", "▁ marked", "nul\x00 inside", "the cat and the dog " * 40, "the cat and the dog", "the cat and the dog",
@@ -133,3 +133,19 @@ def test_alignment_equals_a_plain_walk(spark):
             sum(len(a) for a, _ in g), sum(len(b) for _, b in g), len(g), found.total(), text,
             sum(n for p, n in found.items() if counts[p] == best[p[0]]), sum(n * counts[p] for p, n in found.items())), TEXTS[i]
     assert with_corpus_counts(align_tokens(docs.limit(0), *tokenizer_files(), pieces_file)).collect() == []
+
+
+def test_words_are_encoded_once_for_all_texts():
+    aligner = _Aligner(*tokenizer_files(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    seen, pieces = [], aligner.pieces
+
+    class Counted:
+        def encode(self, texts, **options):
+            seen.extend(texts)
+            return pieces.encode(texts, **options)
+
+    aligner.pieces = Counted()
+    apart = [c.to_pylist() for c in aligner.align(["one fish two fish", "two fish", "two  fish"])]
+    assert sorted(seen) == ["fish", "one", "two", "two  fish"]
+    aligner.by_word = False
+    assert apart == [c.to_pylist() for c in aligner.align(["one fish two fish", "two fish", "two  fish"])]

@@ -1,8 +1,9 @@
 """Alignment of two tokenizers' tokens over a corpus, and how often their tokens stand for each other.
 
-Both tokenizers encode the whole text. Wherever both start a token with a space at the same byte, the text
-can be cut without separating tokens that belong together. The pieces between such anchors are mostly
-single words, so few different pairs of token-id tuples occur; each is aligned once and remembered.
+Neither tokenizer merges across the single space between two words. So each different word is encoded and aligned
+once and remembered. Texts with other white space, and those that a tokenizer may change, are encoded whole. Wherever
+both tokenizers start a token with a space at the same byte, such a text can be cut without separating tokens that
+belong together; each different piece is aligned once as well.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from wayfarer.session import materialize
 
 #: Windows that a task remembers before it starts anew.
 REMEMBERED = 300_000
+#: Links of a group up to which each is counted on its own; larger groups count equal tokens first.
+FEW_LINKS = 64
 #: Most id pairs whose counts are sent to all tasks; the counts of rarer pairs are joined by a shuffle.
 FREQUENT = 100_000
 
@@ -34,11 +38,12 @@ class _Vocabulary:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.sizes = [len(t) for t in tokens]
+        self.names = list(map(str, range(len(tokens))))
         self.lengths = np.array(self.sizes, np.int64)
         self.spaced = np.array([t[:1] == b" " for t in tokens])
 
-    def text(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def text(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 class _Aligner:
@@ -52,12 +57,15 @@ class _Aligner:
         self.a = _Vocabulary(sorted(self.encoder.ranks, key=self.encoder.ranks.get))
         self.b = _Vocabulary([bytes([int(p[1:-1], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                               for i, p in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))])
+        self.by_word = not any(b" " in t.lstrip(b" ") for t in self.b.tokens)
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[tuple[bytes, bytes], int] = {}
+        self.words: dict[str, int | None] = {}
         self.texts: list[str] = []
-        # By window number: groups, links, and where its id pairs end in the two last arrays.
+        # By window number: tokens, groups, links, and where its id pairs end in the two last arrays.
+        self.tokens_a, self.tokens_b = array("q"), array("q")
         self.groups, self.links, self.ends = array("q"), array("q"), array("q", [0])
         self.pairs, self.times = array("q"), array("q")
 
@@ -67,14 +75,14 @@ class _Aligner:
         b = [np.array(x, np.uint32) for x in self.pieces.encode(texts, num_threads=1)]
         for i, text in enumerate(texts):
             whole = b" " + text.encode()
-            if not text or self.a.text(a[i]) != whole or self.b.text(b[i]) != whole:
+            if not text or self.a.text(a[i].tolist()) != whole or self.b.text(b[i].tolist()) != whole:
                 a[i] = b[i] = np.zeros(0, np.uint32)
         return a, b
 
-    def number(self, window: tuple[bytes, bytes]) -> int:
+    def number(self, a: list[int], b: list[int]) -> int:
         """Align a window of token ids: cut it wherever tokens of both sides end, and link all within a group."""
-        a, b = (memoryview(x).cast("I").tolist() for x in window)
         size_a, size_b, width = self.a.sizes, self.b.sizes, len(self.b.tokens)
+        names_a, names_b = [self.a.names[x] for x in a], [self.b.names[x] for x in b]
         groups, links, i, j = [], {}, 0, 0
         while i < len(a):
             k, m, ahead = i + 1, j + 1, size_a[a[i]] - size_b[b[j]]
@@ -85,44 +93,77 @@ class _Aligner:
                 else:
                     ahead -= size_b[b[m]]
                     m += 1
-            left, right = a[i:k], b[j:m]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            for x, n in Counter(left).items() if k > i + 1 else ((left[0], 1),):
-                for y, o in Counter(right).items() if m > j + 1 else ((right[0], 1),):
-                    links[x * width + y] = links.get(x * width + y, 0) + n * o
+            groups.append(f"{','.join(names_a[i:k])}|{','.join(names_b[j:m])}")
+            if (k - i) * (m - j) <= FEW_LINKS:
+                for x in a[i:k]:
+                    for y in b[j:m]:
+                        links[x * width + y] = links.get(x * width + y, 0) + 1
+            else:
+                right = Counter(b[j:m])
+                for x, n in Counter(a[i:k]).items():
+                    for y, o in right.items():
+                        links[x * width + y] = links.get(x * width + y, 0) + n * o
             i, j = k, m
         self.texts.append(";".join(groups))
+        self.tokens_a.append(len(a))
+        self.tokens_b.append(len(b))
         self.groups.append(len(groups))
         self.links.append(sum(links.values()))
         self.pairs.extend(links)
         self.times.extend(links.values())
         self.ends.append(len(self.pairs))
-        self.numbers[window] = number = len(self.numbers)
-        return number
-
-    def align(self, texts: list[str]) -> list[pa.Array]:
-        """For each text: numbers of tokens, groups and links, the groups, and how often each id pair is linked."""
-        if len(self.numbers) > REMEMBERED or len(self.pairs) > 20 * REMEMBERED:
-            self._forget()
+        return len(self.texts) - 1
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, each with a space before it; None for those whose bytes a tokenizer doesn't keep."""
+        for word, b in zip(words, self.pieces.encode(words, num_threads=1)):
+            a, whole = self.encoder.word_ids(" " + word), b" " + word.encode()
+            self.words[word] = self.number(a, b) if self.a.text(a) == whole == self.b.text(b) else None
+
+    def _split(self, text: str) -> list[str] | None:
+        """The text's words if both tokenizers encode them apart. The piece model takes U+2581 for a space."""
+        if not self.by_word or "  " in text or "\u2581" in text or text[:1] in ("", " ") or text[-1] == " ":
+            return None
+        words = self.encoder.words(" " + text)
+        return words and words[1:]
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        """Window numbers of texts that are encoded whole."""
         per_text = self.encode(texts)
         (a, starts_a), (b, starts_b) = (self._joined(x, side) for x, side in zip(per_text, (self.a, self.b)))
         anchors = np.intersect1d(starts_a[self.a.spaced[a]], starts_b[self.b.spaced[b]], assume_unique=True)
         cut_a, cut_b = ((np.append(np.searchsorted(s, anchors), len(s)) * ID_BYTES).tolist() for s in (starts_a, starts_b))
         ids_a, ids_b = a.tobytes(), b.tobytes()
-        known = self.numbers
-        numbers = [known[w] if w in known else self.number(w)
-                   for w in [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:])]]
-
+        numbers = []
+        for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:]):
+            window = ids_a[i:j], ids_b[k:m]
+            if window not in self.numbers:
+                self.numbers[window] = self.number(*(memoryview(x).cast("I").tolist() for x in window))
+            numbers.append(self.numbers[window])
         lengths = np.array([self.a.lengths[x].sum() for x in per_text[0]], np.int64)
         # A text without tokens begins where the next one does; the window belongs to the last of them.
         owner = np.searchsorted(np.cumsum(lengths) - lengths, anchors, "right") - 1
         at = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
-        groups = [";".join(map(self.texts.__getitem__, numbers[i:j])) for i, j in zip(at, at[1:])]
-        windows = np.array(numbers, np.int64)
+        return [numbers[i:j] for i, j in zip(at, at[1:])]
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """For each text: numbers of tokens, groups and links, the groups, and how often each id pair is linked."""
+        if len(self.texts) > REMEMBERED or len(self.pairs) > 20 * REMEMBERED:
+            self._forget()
+        split = list(map(self._split, texts))
+        self._learn(list(set().union(*filter(None, split)).difference(self.words)))
+        numbers = [words and list(map(self.words.__getitem__, words)) for words in split]
+        whole = [i for i, found in enumerate(numbers) if found is None or None in found]
+        if whole:
+            for i, found in zip(whole, self._whole([texts[i] for i in whole])):
+                numbers[i] = found
+
+        groups = [";".join(map(self.texts.__getitem__, found)) for found in numbers]
+        owner = np.repeat(np.arange(len(texts)), list(map(len, numbers)))
+        windows = np.fromiter(chain.from_iterable(numbers), np.int64, len(owner))
         totals = [np.bincount(owner, np.frombuffer(x, np.int64)[windows] if len(x) else None, len(texts)).astype(np.int64)
-                  for x in (self.groups, self.links)]
-        return [*(pa.array([len(x) for x in ids], pa.int64()) for ids in per_text), *map(pa.array, totals),
-                pa.array(groups, pa.string()), self._links(owner, windows, len(texts))]
+                  for x in (self.tokens_a, self.tokens_b, self.groups, self.links)]
+        return [*map(pa.array, totals), pa.array(groups, pa.string()), self._links(owner, windows, len(texts))]
 
     @staticmethod
     def _joined(ids: list[np.ndarray], side: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:

@@ -33,21 +33,25 @@ class Encoder:
         self._irregular = re.compile("|".join([r"\s \s|\s \Z", *special])).search
         with open(ranks_path, "rb") as lines:
             self.ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._word_ids = Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+        self.word_ids = Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
+    def words(self, text: str) -> list[str] | None:
+        """The words that can be encoded apart, all but the first with a space before them; None if the text must stay whole."""
+        return None if self._irregular(text) else text.split(" ")
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, known: dict[str, bytes], words: set[str], space: str) -> None:
         for word in words.difference(known):
-            known[word] = array("I", self._word_ids(space + word)).tobytes()
+            known[word] = array("I", self.word_ids(space + word)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.first) + len(self.later) > REMEMBERED:
             self.first, self.later = {}, {}
-        split = [None if self._irregular(t) else t.split(" ") for t in texts]
+        split = list(map(self.words, texts))
         self._learn(self.first, {w[0] for w in split if w}, "")
         self._learn(self.later, set().union(*(w[1:] for w in split if w)), " ")
         later = self.later.__getitem__
