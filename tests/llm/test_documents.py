@@ -6,11 +6,13 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from wayfarer.llm import decontamination, harmonic_packing, hilbert_shards, jaccard_join, language_id, license_scan, line_templates
 from wayfarer.llm.jobs import tokenizer_files
+from wayfarer.llm.membership import may_match
 from wayfarer.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, dropped_lines string"
@@ -161,6 +163,21 @@ def test_lines_of_every_length_recur(spark):
     assert dropped_lines(spark, texts) == [3] * 8
 
 
+def test_each_text_is_cut_into_lines_once(spark):
+    lines = line_templates._lines(table(spark, ["One line of 5 words", None, ""]), "doc_id", "text")
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    assert [(r.n, r.words) for r in lines.collect()] == [(5, "One line of 0 words")]
+
+
+def test_rows_without_a_match_are_skipped_before_a_join(spark):
+    hashes = spark.range(40_000).select(F.xxhash64("id").alias("key"), "id")
+    wanted = hashes.filter("id % 10 = 0").select("key")
+    kept = {r.id for r in hashes.filter(may_match("key", wanted)).collect()}
+    assert kept >= set(range(0, 40_000, 10))
+    assert len(kept) < 4_200
+    assert hashes.filter(may_match("key", wanted.limit(0))).count() == 0
+
+
 def test_licenses(spark):
     notices = dict(license_scan.NOTICES)
     filler = " ".join(words(300, 3))

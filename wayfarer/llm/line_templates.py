@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.llm.membership import may_match
 from wayfarer.session import materialize, without_leftovers
 
 #: Share of a line's tokens that must agree with its template.
@@ -28,11 +29,15 @@ def _masked(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "0")
 
 
+def _word_count(text: Column) -> Column:
+    """One more than the text has spaces."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
+
+
 def _sentences(text: Column) -> Column:
     """(hash, words) of the text's different sentences; lines end sentences too."""
-    parts = F.filter(F.transform(F.split(F.replace(text, F.lit("\n"), F.lit(".")), "\\."), F.trim), lambda s: s != "")
-    return F.array_distinct(F.transform(parts, lambda s: F.struct(
-        F.xxhash64(s).alias("sentence"), (F.length(s) - F.length(F.replace(s, F.lit(" "))) + 1).alias("words"))))
+    parts = F.array_distinct(F.transform(F.split(F.replace(text, F.lit("\n"), F.lit(".")), "\\."), F.trim))
+    return F.transform(F.array_remove(parts, ""), lambda s: F.struct(F.xxhash64(s).alias("sentence"), _word_count(s).alias("words")))
 
 
 def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -47,36 +52,40 @@ def _copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                       .select(F.xxhash64(id_column, text_column).alias("doc"), _sentences(F.col(text_column)).alias("own"))
                       .select("doc", total.alias("total"), "own"))
     held = own.select("doc", "total", F.inline("own"))
-    shared = held.groupBy("sentence").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    shared = materialize(held.groupBy("sentence").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"))
     counts = F.sort_array(F.collect_list(F.struct("copies", "words")), asc=False)
     state = F.struct((F.col("total") * COPIED).alias("left"), F.lit(1).cast("long").alias("copies"))
     # The most widely held sentences come first; the one that completes the share tells the number of copies.
     found = F.aggregate("counts", state, lambda at, s: F.when(at["left"] > 0, F.struct((at["left"] - s["words"]).alias("left"), s["copies"].alias("copies"))).otherwise(at))
-    return (held.join(shared, "sentence").groupBy("doc", "total").agg(counts.alias("counts"))
+    return (held.filter(may_match("sentence", shared)).join(shared, "sentence").groupBy("doc", "total").agg(counts.alias("counts"))
             .select("doc", found.alias("found")).filter("found.left <= 0").select("doc", "found.copies"))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each document's distinct lines: (doc, line, node, n, words), with the hash, the node and the number of tokens."""
     # A document's own columns come before its lines are exploded, or Spark computes them for every line.
+    # An outer explode gives the same rows, as no text is without lines; for others Spark first cuts each text
+    # twice more, to leave out those without any.
     lines = (docs.filter(F.col(text_column).isNotNull())
              .select(F.xxhash64(id_column, text_column).alias("doc"), F.array_distinct(F.split(_masked(F.col(text_column)), "\n")).alias("lines"))
-             .select("doc", F.explode("lines").alias("line"))
+             .select("doc", F.explode_outer("lines").alias("line"))
              .select("doc", F.trim("line").alias("words")))
-    count = F.length("words") - F.length(F.replace("words", F.lit(" "))) + 1
+    start = F.substring_index("words", " ", 2)
     # Empty lines and lone brackets or rules are layout.
-    return (lines.withColumn("n", count).filter((F.col("n") > 2) | F.col("words").rlike("[\\p{L}\\p{N}]"))
-            .select("doc", F.xxhash64("words").alias("line"), F.xxhash64("n", F.substring_index("words", " ", 2)).alias("node"), "n", "words"))
+    return (lines.filter((F.octet_length(start) < F.octet_length("words")) | F.col("words").rlike("[\\p{L}\\p{N}]"))
+            .withColumn("n", _word_count(F.col("words")))
+            .select("doc", F.xxhash64("words").alias("line"), F.xxhash64("n", start).alias("node"), "n", "words"))
 
 
 def _shared_templates(lines: DataFrame, min_documents: int) -> DataFrame:
     """(line, template) of the lines that may share a recurring template with other lines."""
     # Neither a node nor a constant token of a recurring template is in fewer documents than the template.
-    nodes = (lines.groupBy("node").agg(F.count(F.lit(1)).alias("held"), F.min("line").alias("low"), F.max("line").alias("high"))
-             .filter((F.col("held") >= min_documents) & (F.col("low") < F.col("high"))).select("node"))
-    variants = (lines.filter(F.col("n") * (1 - AGREEMENT) >= 1).join(nodes, "node")
+    nodes = materialize(lines.groupBy("node").agg(F.count(F.lit(1)).alias("held"), F.min("line").alias("low"), F.max("line").alias("high"))
+                        .filter((F.col("held") >= min_documents) & (F.col("low") < F.col("high"))).select("node"))
+    # Most lines are alone in their node; their words needn't be shuffled to find that out.
+    variants = (lines.filter(F.col("n") * (1 - AGREEMENT) >= 1).filter(may_match("node", nodes)).join(nodes, "node")
                 .groupBy("line", "node", "n").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("w")))
-    tokens = materialize(variants.select("line", "node", "n", "w", F.posexplode(F.split("words", " ")).alias("at", "token"))
+    tokens = materialize(variants.select("line", "node", "n", "w", F.posexplode_outer(F.split("words", " ")).alias("at", "token"))
                          .select("line", "n", "w", F.xxhash64("node", "at", "token").alias("token")))
     frequent = tokens.groupBy("token").agg((-F.sum("w")).alias("rank")).filter(F.col("rank") <= -min_documents)
     constants = F.ceil(F.col("n") * AGREEMENT).cast("int")
@@ -85,15 +94,21 @@ def _shared_templates(lines: DataFrame, min_documents: int) -> DataFrame:
             .select("line", F.xxhash64(F.slice("tokens", 1, constants)).alias("template")))
 
 
+@without_leftovers
+def _placed_lines(docs: DataFrame, min_documents: int, id_column: str, text_column: str) -> DataFrame:
+    """(doc, line, template) of each document's distinct lines; a line without a template is its own."""
+    lines = materialize(_lines(docs, id_column, text_column))
+    return (lines.select("doc", "line").join(_shared_templates(lines, min_documents), "line", "left")
+            .select("doc", "line", F.coalesce("template", "line").alias("template")))
+
+
 @without_leftovers
 def recurring_lines(docs: DataFrame, min_documents: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc, lines): for each document with boilerplate, the hashes of its recurring lines.
 
     ``doc`` is ``xxhash64(id, text)``, so rows that share an id don't mix.
     """
-    lines = materialize(_lines(docs, id_column, text_column))
-    placed = materialize(lines.select("doc", "line").join(_shared_templates(lines, min_documents), "line", "left")
-                         .select("doc", "line", F.coalesce("template", "line").alias("template")))
+    placed = _placed_lines(docs, min_documents, id_column, text_column)
     frequent = placed.groupBy("template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_documents).select("template")
     held = materialize(placed.join(frequent, "template").join(_copies(docs, id_column, text_column), "doc", "left"))
     # The sum of n n-ths may fall short of one by a rounding error.
