@@ -83,6 +83,11 @@ class _Aligner:
         """Align a window of token ids: cut it wherever tokens of both sides end, and link all within a group."""
         size_a, size_b, width = self.a.sizes, self.b.sizes, len(self.b.tokens)
         names_a, names_b = [self.a.names[x] for x in a], [self.b.names[x] for x in b]
+        if [size_a[x] for x in a] == [size_b[y] for y in b]:
+            # Both sides cut alike, as they do in most words: each token is linked with its counterpart alone.
+            pairs = [x * width + y for x, y in zip(a, b)]
+            links = dict.fromkeys(pairs, 1)
+            return self._remember(a, b, [f"{x}|{y}" for x, y in zip(names_a, names_b)], links if len(links) == len(pairs) else Counter(pairs))
         groups, links, i, j = [], {}, 0, 0
         while i < len(a):
             k, m, ahead = i + 1, j + 1, size_a[a[i]] - size_b[b[j]]
@@ -104,6 +109,9 @@ class _Aligner:
                     for y, o in right.items():
                         links[x * width + y] = links.get(x * width + y, 0) + n * o
             i, j = k, m
+        return self._remember(a, b, groups, links)
+
+    def _remember(self, a: list[int], b: list[int], groups: list[str], links: dict[int, int]) -> int:
         self.texts.append(";".join(groups))
         self.tokens_a.append(len(a))
         self.tokens_b.append(len(b))
@@ -115,10 +123,12 @@ class _Aligner:
         return len(self.texts) - 1
 
     def _learn(self, words: list[str]) -> None:
-        """Align new words, each with a space before it; None for those whose bytes a tokenizer doesn't keep."""
+        """Align new words, each with a space before it; None for those whose bytes the piece model doesn't keep."""
+        word_ids, text = self.encoder.word_ids, self.b.text
         for word, b in zip(words, self.pieces.encode(words, num_threads=1)):
-            a, whole = self.encoder.word_ids(" " + word), b" " + word.encode()
-            self.words[word] = self.number(a, b) if self.a.text(a) == whole == self.b.text(b) else None
+            spaced = " " + word
+            # Merging bytes by rank keeps them all, so only the other side needs a look.
+            self.words[word] = self.number(word_ids(spaced), b) if text(b) == spaced.encode() else None
 
     def _split(self, text: str) -> list[str] | None:
         """The text's words if both tokenizers encode them apart. The piece model takes U+2581 for a space."""
